@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import gc
+import itertools
 import math
 import pickle
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping
@@ -38,6 +39,11 @@ MAX_CLOSURE_BYTES = 2**17
 
 Kernel = Callable[[Any, Any], Any]
 Solver = Generator[Any, Any, Any]
+SolverKey = tuple[int, Hashable]
+
+# A task whose input is less than one TCP segment waits 40 ms for a delayed acknowledgement. This
+# entry of no fit fills a segment, and compresses to nothing in the cache.
+_FILLER = ((None, None), bytes(2**16))
 
 
 @dataclass(frozen=True)
@@ -71,7 +77,7 @@ class Blocks:
     """
 
     def __init__(self, values: RDD, n_shards: int):
-        self._values = values.persist(StorageLevel.MEMORY_AND_DISK)
+        self._values = _cached(values)
         self._superseded: list[RDD] = []
         self._n_updates = 0
         self.n_shards = n_shards
@@ -110,8 +116,7 @@ class Blocks:
     def update(self, kernel: Kernel, arguments: Mapping[int, Any]) -> None:
         """Replace the values, now and then cutting the lineage with a reliable checkpoint."""
         self._superseded.append(self._values)
-        self._values = self._apply(kernel, _pickled(arguments))
-        self._values.persist(StorageLevel.MEMORY_AND_DISK)
+        self._values = _cached(self._apply(kernel, _pickled(arguments)))
         self._n_updates += 1
         if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
             self._values.checkpoint()
@@ -149,24 +154,30 @@ class Blocks:
             for fit in arguments
         }
 
-    def solve(
-        self, kernel: Kernel, solvers: Mapping[tuple[int, Hashable], Solver]
-    ) -> Iterator[tuple[int, Hashable, Any]]:
-        """Let several solvers share passes, and give ``(fit, name, result)`` as each one ends.
+    def solve(self, kernel: Kernel, solvers: Mapping[SolverKey, Solver]) -> dict[SolverKey, Any]:
+        """Run solvers, each known by its fit and a name, in shared passes, and give their results.
 
         A solver is a generator that yields a request and is sent the total for it. The kernel gets
         the requests of a block's fit by name and returns its share of their totals.
         """
+        turns = self.solve_in_turns(kernel, solvers)
+        return {key: result for ended in turns for key, result in ended.items()}
+
+    def solve_in_turns(
+        self, kernel: Kernel, solvers: Mapping[SolverKey, Solver]
+    ) -> Iterator[dict[SolverKey, Any]]:
+        """Like ``solve``, but give the results of the solvers that end after every pass."""
         totals = dict.fromkeys(solvers)
         while totals:
-            requests: dict[int, dict] = {}
+            requests, ended = {}, {}
             for (fit, name), total in totals.items():
                 try:
                     request = solvers[fit, name].send(total)
                 except StopIteration as end:
-                    yield fit, name, end.value
+                    ended[fit, name] = end.value
                 else:
                     requests.setdefault(fit, {})[name] = request
+            yield ended
             by_fit = self.total(kernel, requests) if requests else {}
             totals = {(fit, name): by_fit[fit][name] for fit in by_fit for name in by_fit[fit]}
 
@@ -178,6 +189,11 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
+def _cached(values: RDD) -> RDD:
+    filled = values.mapPartitions(lambda items: itertools.chain(items, [_FILLER]))
+    return filled.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _pickled(arguments: Mapping[int, Any]) -> dict[int, bytes]:
     """Frozen against later changes, and apart so that a task opens only those of its own fits."""
     return {fit: pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for fit, value in arguments.items()}

@@ -44,7 +44,7 @@ class PenalizedLogistic(Learner):
             for fit, layout in data.layouts.items()
         }
         solved = data.blocks.solve(_block_slopes, solvers)
-        return LinearScorer(data.layouts, {fit: minimum for fit, _, minimum in solved})
+        return LinearScorer(data.layouts, {fit: solved[fit, None] for fit in data.fits})
 
     def _objective(self, point: np.ndarray) -> Solver:
         loss, gradient, curvature = yield point

@@ -17,6 +17,7 @@ from twofold.operators.encoding import CODES, NUMBERS, Encoder, Encoding, standa
 from twofold.operators.fits import FIT, FULL_FIT, left_out_rows, seen_rows
 from twofold.operators.roles import Roles
 from twofold.operators.splitting import DRAW, FOLD, HOLDOUT, assign_folds
+from twofold.runtime.storage import checkpoint
 from twofold.runtime.tasks import concurrently, spread
 
 # Bounds every model's parameters, and with them all that training broadcasts or collects.
@@ -39,9 +40,11 @@ class TrainingSet:
         encoder: Encoder | Encoding | None = None,
     ):
         self.spark = rows.sparkSession
-        self.rows, self.roles, self.fits = rows, roles, tuple(fits)
+        even = spread(rows, DRAW)
+        self.rows = rows if even is rows else checkpoint(even)
+        self.roles, self.fits = roles, tuple(fits)
         encoder = encoder or standard_encoder(roles)
-        seen = seen_rows(rows, self.fits)
+        seen = seen_rows(self.rows, self.fits)
         self.encoding, self._class_sizes = concurrently(
             self.spark,
             lambda: encoder if isinstance(encoder, Encoding) else encoder.fit(seen),
@@ -93,11 +96,11 @@ class TrainingSet:
 
     def left_out(self) -> DataFrame:
         """The encoded rows that each fit is tested on."""
-        return self._encode(left_out_rows(spread(self.rows), self.fits))
+        return self._encode(left_out_rows(self.rows, self.fits))
 
     def everything(self) -> DataFrame:
         """Training and held-out rows, as the full fit encodes them."""
-        return self._encode(spread(self.rows))
+        return self._encode(self.rows)
 
     @property
     def blocks(self) -> Blocks:

@@ -21,7 +21,7 @@ from twofold.operators.fits import FIT, per_fit, with_fit
 from twofold.operators.ordering import BUCKET_SUMMARY, buckets_by_group, values_at_ranks
 from twofold.runtime.stages import FittedStage, Stage
 
-BUCKETS_PER_DOUBLING = 64
+BUCKET_WIDTH = 0.01
 STABLE_BITS = 42
 
 
@@ -64,7 +64,7 @@ def summarize(
             .selectExpr(f"{FIT} * {len(columns)} + place AS group_id", "value")
         )
 
-    bucket = ["signum(value)", f"floor(log2(abs(value)) * {BUCKETS_PER_DOUBLING})"]
+    bucket = ["signum(value)", f"floor(ln(abs(value)) / {BUCKET_WIDTH}D)"]
     moments = ["count(*) AS n_rows", "avg(value) AS mean", "var_pop(value) AS variance"]
     histogram = (
         values_of(range(len(columns)))

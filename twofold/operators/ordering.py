@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from twofold.functions.sql import array_of, literal
 from twofold.runtime.storage import checkpoint
-from twofold.sources.tables import small_table
 
 BAND = "_band"
 BUCKET_SUMMARY = ("min(value) AS low", "max(value) AS high", "count(value) AS n_values")
@@ -122,16 +122,15 @@ def _locate(buckets: list[Bucket], rank: int) -> tuple[Bucket, int]:
 def _subdivide(
     values: DataFrame, coarse: list[tuple[int, Bucket]]
 ) -> dict[tuple[int, Bucket], list[Bucket]]:
-    value_type = dict(values.dtypes)["value"]
-    # At most one row per wanted rank, whatever the size of the table.
-    limits = small_table(
-        values.sparkSession,
-        [(number, group, *bucket) for number, (group, bucket) in enumerate(coarse)],
-        f"parent INT, group_id INT, start {value_type}, stop {value_type}, size BIGINT",
-    )
+    first, last, value_type = coarse[0][0], coarse[-1][0], dict(values.dtypes)["value"]
+    limits: list[list[str]] = [[] for _ in range(first, last + 1)]
+    for number, (group, bucket) in enumerate(coarse):
+        limits[group - first].append(f"struct({number}, {', '.join(map(literal, bucket))})")
+    limit_type = f"STRUCT<parent: INT, start: {value_type}, stop: {value_type}, size: BIGINT>"
+    by_group = ", ".join(array_of(of_group, limit_type) for of_group in limits)
     part = f"floor((value - start) / (stop - start) * {BUCKETS_PER_PASS})"
     finer = buckets_by_group(
-        values.join(F.broadcast(limits), "group_id")
+        values.selectExpr("value", f"inline(get(array({by_group}), group_id - ({first})))")
         .where("value BETWEEN start AND stop")
         .groupBy(
             F.expr("parent AS group_id"),

@@ -6,7 +6,8 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -29,10 +30,30 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in running]
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Repartition a stored table that has fewer partitions than cores; leave others as they are."""
+def consume_meanwhile(spark: SparkSession, items: Iterable, consume: Callable[[list], Any]) -> None:
+    """Consume items while later ones are still being made, taking all that wait at a time.
+
+    If making an item fails, the earlier ones are still consumed before the error is raised.
+    """
+    waiting: deque = deque()
+
+    def drain() -> None:
+        if batch := [waiting.popleft() for _ in range(len(waiting))]:
+            consume(batch)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = []
+        for item in items:
+            waiting.append(item)
+            running.append(pool.submit(inheritable_thread_target(spark)(drain)))
+        for future in running:
+            future.result()
+
+
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Repartition a stored table that would leave most cores idle; return any other as it is."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+    return stored.repartition(cores, key) if 2 * stored.rdd.getNumPartitions() < cores else stored
 
 
 def ship_package(spark: SparkSession) -> None:
