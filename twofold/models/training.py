@@ -27,9 +27,9 @@ MAX_SLOTS = 16_384
 class TrainingSet:
     """Rows with folds (see ``assign_folds``), and each fit's own encoding of them.
 
-    Models that share a training set share the encodings and the cached blocks. Pass a fitted
-    ``Encoding`` in place of an encoder to use that one in every fit. Use it in a ``with`` block,
-    which frees the cache; fitted models and scored tables stay valid afterwards.
+    Models that share a training set share the encodings and the cached blocks. An ``Encoding``
+    that is already fitted for these fits may stand in for the encoder. Use the set in a ``with``
+    block, which frees the cache; fitted models and scored tables stay valid afterwards.
     """
 
     def __init__(

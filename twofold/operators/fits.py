@@ -9,7 +9,7 @@ one fit.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,16 +21,18 @@ FIT = "_fit"
 FULL_FIT = HOLDOUT
 
 
-def seen_rows(table: DataFrame, fits: Iterable[int]) -> DataFrame:
+def seen_rows(table: DataFrame, fits: Sequence[int]) -> DataFrame:
     """Each training row, once for every fit that learns from it."""
-    return table.where(f"{FOLD} != {HOLDOUT}").selectExpr(
-        "*", f"explode(array_remove({literal(fits)}, {FOLD})) AS {FIT}"
-    )
+    training = table.where(f"{FOLD} != {HOLDOUT}")
+    if len(fits) == 1:
+        return training.where(f"{FOLD} != {fits[0]}").selectExpr("*", f"{fits[0]} AS {FIT}")
+    return training.selectExpr("*", f"explode(array_remove({literal(fits)}, {FOLD})) AS {FIT}")
 
 
-def left_out_rows(table: DataFrame, fits: Iterable[int]) -> DataFrame:
+def left_out_rows(table: DataFrame, fits: Sequence[int]) -> DataFrame:
     """The rows that one of the fits has never seen, each marked for that fit."""
-    return table.selectExpr("*", f"{FOLD} AS {FIT}").where(f"array_contains({literal(fits)}, {FIT})")
+    left_out = table.where(f"{FOLD} IN ({', '.join(map(literal, fits))})")
+    return left_out.selectExpr("*", f"{fits[0] if len(fits) == 1 else FOLD} AS {FIT}")
 
 
 def with_fit(table: DataFrame) -> DataFrame:
@@ -39,14 +41,6 @@ def with_fit(table: DataFrame) -> DataFrame:
 
 
 def per_fit(values: Mapping[int, Any]) -> str:
-    """An expression for the value that belongs to a row's fit."""
-    return choose_by_fit({fit: literal(value) for fit, value in values.items()})
-
-
-def choose_by_fit(constants: Mapping[int, str]) -> str:
-    """An expression for the constant SQL expression that belongs to a row's fit."""
-    distinct = set(constants.values())
-    if len(distinct) <= 1:
-        return distinct.pop() if distinct else "NULL"
-    ordered = (constants.get(fit, "NULL") for fit in range(FULL_FIT, max(constants) + 1))
-    return f"get(array({', '.join(ordered)}), {FIT} - ({FULL_FIT}))"
+    """An expression for the value of a row's fit, or null. With one fit it becomes a constant."""
+    ordered = [values.get(fit) for fit in range(FULL_FIT, max(values, default=FULL_FIT) + 1)]
+    return f"get({literal(ordered)}, {FIT} - ({FULL_FIT}))"

@@ -151,9 +151,8 @@ class NumberImputation(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.scalings)
-        return dataset.withColumns(
-            {name + self.suffix: F.expr(self.expression(name)) for name in self.scalings}
-        )
+        filled = {name + self.suffix: F.expr(self.expression(name)) for name in self.scalings}
+        return with_fit(dataset).withColumns(filled).drop(FIT)
 
 
 def _combine(parts: list[Row]) -> Summary:
