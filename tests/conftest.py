@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from twofold.runtime.session import start_session
 
 
@@ -38,6 +39,13 @@ def medium(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    tables = tmp_path_factory.mktemp("odd tables")
+    write_odd_tables(tables)
+    return str(tables)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "out")

@@ -66,7 +66,7 @@ def test_no_meeting_takes_a_whole_hot_key(spark, skewed):
         return pa.table({"n_visitors": [len(visitors)], "n_hosts": [len(hosts)]})
 
     hosts = spark.range(100).selectExpr("id % 50 AS key")
-    schema = "n_visitors LONG, n_hosts LONG"
-    met = rows(joins.visit(skewed.dropna(), hosts, ["key"], sizes, schema, 100, 4))
+    meeting = joins.Meeting(["key"], group_rows=100, partitions=4)
+    met = rows(meeting.hold(skewed.dropna(), hosts, sizes, "n_visitors LONG, n_hosts LONG"))
     assert sum(n_visitors for n_visitors, _ in met) == skewed.dropna().count()
     assert all(n_visitors < 150 and n_hosts == 2 for n_visitors, n_hosts in met)

@@ -18,12 +18,12 @@ def stated_queries():
                     yield pytest.param(functions[name.lower()], sql, id=name.lower())
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir, medium):
-    """The tables with extra nulls and repeats, where they are present."""
-    return str(data_dir / "odd") if (data_dir / "odd").is_dir() else medium
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_on_awkward_rows(spark, odd, query, sql):
+    assert_matches_sql(query(spark, odd), sql, odd)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), sql, tables)
+def test_on_the_test_tables(spark, medium, query, sql):
+    assert_matches_sql(query(spark, medium), sql, medium)

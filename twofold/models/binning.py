@@ -37,6 +37,11 @@ class Binning:
         """The narrowest type that holds every bin."""
         return np.min_scalar_type(self.sizes.max() - 1)
 
+    @property
+    def row_type(self) -> np.dtype:
+        """The type of one row's bins, as a field of a record."""
+        return np.dtype((self.dtype, (len(self.sizes),)))
+
     def bins(self, matrix: Matrix) -> np.ndarray:
         """The bin of each column (first axis) and row."""
         bins = np.empty((len(self.sizes), len(matrix)), self.dtype)

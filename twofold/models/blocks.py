@@ -1,7 +1,7 @@
 """Training rows as cached NumPy blocks, and the passes that iterative models make over them.
 
-Training takes hundreds of short jobs over the same rows. This is the one place that works with an
-RDD, because planning a query and converting its rows anew would cost more than the job itself.
+Training takes hundreds of short jobs over the same rows. They are the only data kept in an
+RDD, because planning a query and converting its rows anew would cost more than such a job.
 
 A row's shard follows from its draw, the number of shards from the size of the table, and results
 are combined in shard order. So a model is the same to the last bit on any cluster.

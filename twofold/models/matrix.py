@@ -85,6 +85,21 @@ def to_lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
+def pack_records(keys: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each distinct key, the number of its records, and these as one binary value to shuffle."""
+    order = np.argsort(keys, kind="stable")
+    bounds = np.append(run_starts(keys[order]), len(keys))
+    offsets, content = (bounds * records.itemsize).astype(np.int32), records.take(order).tobytes()
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    parcels = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return keys[order[bounds[:-1]]], np.diff(bounds), parcels
+
+
+def unpack_records(parcels: pa.ChunkedArray, record_type: np.dtype) -> np.ndarray:
+    """The records of some binary values together."""
+    return np.frombuffer(b"".join(parcels.to_pylist()), record_type)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities for log-odds of any size."""
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

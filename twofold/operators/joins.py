@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from twofold.functions.sql import quote, quoted, row_hash
 from twofold.runtime.storage import checkpoint
@@ -36,30 +39,38 @@ def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame
     return rows.join(entries, [*on, _SALT], "left").drop(_SALT)
 
 
-def visit(
-    visitors: DataFrame,
-    hosts: DataFrame,
-    on: Sequence[str],
-    meet: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    group_rows: int,
-    partitions: int,
-) -> DataFrame:
-    """Call ``meet`` with all hosts of a key and about ``group_rows`` of its visitors at most.
+@dataclass(frozen=True)
+class Meeting:
+    """How visiting rows are brought to the host rows of their key, for a function to work on both.
 
-    The caller bounds the hosts per key. Either table that ``meet`` receives may be empty.
+    A task gets all hosts of a key, which the caller must bound, and visitors of about
+    ``group_rows`` at most. A visitor counts as many rows as the expression ``weight`` says.
     """
-    ship_package(visitors.sparkSession)
-    keys = [*on, _SALT]
-    visitors, hosts = (
-        side.repartition(partitions, *keys).groupBy(*keys)
-        for side in salt_hot_keys(visitors, hosts, on, group_rows)
-    )
-    return visitors.cogroup(hosts).applyInArrow(lambda left, right: meet(left, right), schema)
+
+    on: Sequence[str]
+    group_rows: int
+    partitions: int
+    weight: str = "1"
+
+    def hold(
+        self,
+        visitors: DataFrame,
+        hosts: DataFrame,
+        meet: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """The rows that ``meet`` gives for each group. Either table that it gets may be empty."""
+        ship_package(visitors.sparkSession)
+        visitors, hosts = (
+            side.repartition(self.partitions, *self.on, _SALT).groupBy(*self.on, _SALT)
+            for side in salt_hot_keys(visitors, hosts, self.on, self.group_rows, self.weight)
+        )
+        types = to_arrow_schema(StructType.fromDDL(schema))
+        return visitors.cogroup(hosts).applyInArrow(lambda a, b: meet(a, b).cast(types), schema)
 
 
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], group_rows: int
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], group_rows: int, weight: str = "1"
 ) -> tuple[DataFrame, DataFrame]:
     """Add a salt that cuts each key's rows into groups, and copy its partners to every group.
 
@@ -69,7 +80,7 @@ def salt_hot_keys(
     key_hash = f"{row_hash(0, on)} AS _key_hash"
     hot = (
         rows.groupBy(F.expr(key_hash))
-        .agg(F.expr(f"CAST(ceil(count(*) / {group_rows}) AS INT) AS _groups"))
+        .agg(F.expr(f"CAST(ceil(sum({weight}) / {group_rows}) AS INT) AS _groups"))
         .where("_groups > 1")
         .orderBy(F.desc("_groups"))
         .limit(MAX_HOT_KEYS)

@@ -10,7 +10,9 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from twofold.functions.sql import literal, quote, quoted
 from twofold.functions.values import as_category, as_number, without_nan
-from twofold.operators.cleaning import drop_columns, nan_to_null, require_columns
+from twofold.operators import cleaning
+from twofold.operators.cleaning import require_columns
+from twofold.operators.labels import cast_label
 
 
 @dataclass(frozen=True)
@@ -104,19 +106,16 @@ def describe_roles(
 
 def features_and_label(table: DataFrame, target: str, drop: Sequence[str] = ()) -> DataFrame:
     """Drop identifying columns and move the target to the end as ``label``."""
-    features = drop_columns(table, target, *drop).columns
-    return nan_to_null(table).selectExpr(*quoted(features), f"{quote(target)} AS label")
+    features = cleaning.drop_columns(table, target, *drop).columns
+    return cleaning.nan_to_null(table).selectExpr(*quoted(features), f"{quote(target)} AS label")
 
 
 def model_ready(table: DataFrame, roles: Roles) -> DataFrame:
     """The key, numeric features as doubles, categories as text and ``label`` as a double."""
-    table = roles.select(table)
+    table = cast_label(cleaning.upper_case(roles.select(table), *roles.upper_case), roles.label)
     return table.selectExpr(
         *quoted(roles.key),
         *(f"{as_number(name)} AS {quote(name)}" for name in roles.numeric),
-        *(
-            f"{as_category(table.schema[name], name in roles.upper_case)} AS {quote(name)}"
-            for name in roles.categorical
-        ),
-        f"CAST({quote(roles.label)} AS DOUBLE) AS label",
+        *(f"{as_category(table.schema[name])} AS {quote(name)}" for name in roles.categorical),
+        "label",
     )

@@ -64,8 +64,10 @@ def knn(spark: SparkSession, sf_dir: str) -> DataFrame:
 def knn_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five close passengers for each of unknown fate, none over twice as far as the true one."""
     found = _passenger_neighbours(spark, sf_dir, NearestNeighbours(slack=APPROXIMATE_SLACK))
-    probability = F.avg("vote").over(Window.partitionBy("passengerid"))
-    return found.withColumn("probability", probability).drop("vote")
+    own = Window.partitionBy("passengerid")
+    position = F.row_number().over(own.orderBy("distance", "neighbour_id"))
+    ranked = found.withColumns({"position": position, "probability": F.avg("vote").over(own)})
+    return ranked.drop("vote")
 
 
 def decision_tree(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,6 +115,12 @@ def logistic_l2(spark: SparkSession, sf_dir: str, out_dir: str | None = None) ->
     return scored.select("record_id", "probability")
 
 
+def logistic_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each standardised feature and category moves the log-odds of one-year survival."""
+    model = Classifier(PATIENTS, PenalizedLogistic()).fit(labelled_patients(spark, sf_dir))
+    return explanation.linear_weights(spark, model)
+
+
 def logistic_plain(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The patients as logistic regression on unscaled features fits them; weights are written."""
     patients = labelled_patients(spark, sf_dir)

@@ -11,11 +11,12 @@ from twofold.datasets import CARE_SITUATION, PASSENGERS, PATIENTS, STUDENTS
 from twofold.functions.scores import CONFUSION_CELLS, METRICS
 from twofold.functions.sql import literal
 from twofold.models.base import Learner
+from twofold.models.forest import DecisionTree
 from twofold.models.naive_bayes import GaussianNB
 from twofold.models.training import TrainingSet
 from twofold.operators.roles import Roles
 from twofold.plans import studies, validation
-from twofold.plans.search import grid_search
+from twofold.plans.search import grid, grid_search
 from twofold.queries.common import labelled_students, output_folder
 from twofold.sources.tables import load_table, publish
 
@@ -75,6 +76,16 @@ def grid_search_mlp(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     return _tune(patients, PATIENTS, studies.NETWORK_GRID, settings, out_dir)
 
 
+def best_model_refit(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The depth at which a dropout tree validates best, and its holdout metrics after refitting."""
+    candidates = grid(DecisionTree(), max_depth=(3, 6, 12))
+    rows = validation.stratified_rows(labelled_students(spark, sf_dir), STUDENTS)
+    with TrainingSet(rows, STUDENTS, validation.ALL_FITS) as data:
+        result = grid_search(candidates, data, output_folder(spark, out_dir, "search"))
+    mean_auc = f"DOUBLE({literal(result.best.mean_auc)}) AS mean_auc"
+    return result.metrics.selectExpr(f"{result.best.learner.max_depth} AS depth", mean_auc, "*")
+
+
 def _tune(
     table: DataFrame,
     roles: Roles,

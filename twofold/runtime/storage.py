@@ -15,13 +15,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave ``spark.checkpoint.dir`` unset.
     """
-    context = spark.sparkContext
+    context, folder = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not folder and context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="twofold-"))
-    return context.getCheckpointDir()
+    return folder or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
