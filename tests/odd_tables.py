@@ -85,7 +85,9 @@ def write_odd_tables(folder, seed=0):
             label=LABELS,
             scored_at=TIMES,
         ),
-        "model_setups": table(7, "model_id", {"family": "string", "settings": "string"}, family="aA"),
+        "model_setups": table(
+            7, "model_id", {"family": "string", "settings": "string"}, family=["tree", "Tree"]
+        ),
     }
     tables["passenger_files"] = _as_files(tables["passengers"], ",")
     tables["student_files"] = _as_files(tables["students"].drop(["student_id"]), ";")
@@ -97,8 +99,8 @@ def write_odd_tables(folder, seed=0):
 def _as_files(table, separator, encoding=None):
     records = [list(row.values()) for row in table.to_pylist()]
     ragged = [records[0][:3], [], [*records[1], None]]
-    contents = [""]
-    for part, line_end in (([], "\n"), (ragged + records[:50], "\r\n"), *[(records[50:], "\n")] * 2):
+    contents, sent_twice = [""], (records[50:], "\n")
+    for part, line_end in (([], "\n"), (ragged + records[:50], "\r\n"), sent_twice, sent_twice):
         text = io.StringIO()
         writer = csv.writer(text, delimiter=separator, lineterminator=line_end)
         writer.writerows([table.column_names, *part])

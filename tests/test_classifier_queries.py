@@ -113,7 +113,7 @@ def test_the_rules_bring_the_counted_rows_to_each_node(spark, medium, patients):
 
 
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, medium):
-    passengers = stored(medium, "passengers").drop_duplicates("passengerid").set_index("passengerid")
+    passengers = stored(medium, "passengers").drop_duplicates().set_index("passengerid")
     known = passengers.query("survived in (0, 1)")
     asked = passengers[passengers.survived.isna()].sort_index()
     cells, new = (standard_matrix(known, rows, PASSENGERS) for rows in (known, asked))

@@ -113,7 +113,7 @@ def test_each_fit_learns_only_from_its_own_rows(spark):
     )
     encoder = standard_encoder(Roles("y", ("x", "rare"), ("kind",)))
     encoding = encoder.fit(seen_rows(table, [-1, 0, 2]))
-    assert {fit: s.fill for fit, s in encoding.numbers.scalings["x"].items()} == {-1: 3, 0: 5.5, 2: 2}
+    assert [encoding.numbers.scaling("x", fit).fill for fit in (-1, 0, 2)] == [3, 5.5, 2]
     assert encoding.categories.vocabulary("kind", 0).values == ("b", "c")
     assert [encoding.layout(fit).width for fit in (-1, 0, 2)] == [5, 4, 3]
 

@@ -34,7 +34,8 @@ def test_the_report_of_a_small_example(example):
 def test_undefined_ratios_are_zero_and_one_class_has_no_auc(spark):
     negatives = scored(spark, [0, 0], [0.1, 0.2])
     assert tuple(evaluation.evaluate(negatives).first()) == (0, 0, 2, 0, 1, 0, 0, 0, None)
-    assert rows(evaluation.confusion_matrix(negatives)) == [(0, 0, 2), (0, 1, 0), (1, 0, 0), (1, 1, 0)]
+    cells = rows(evaluation.confusion_matrix(negatives))
+    assert cells == [(0, 0, 2), (0, 1, 0), (1, 0, 0), (1, 1, 0)]
     assert rows(evaluation.roc_curve(negatives))[-1] == (2, 0.1, 0, 2, None, 1.0)
     assert tuple(evaluation.evaluate(negatives.limit(0)).first()) == (0,) * 8 + (None,)
 
@@ -50,12 +51,15 @@ def test_auc_equals_counting_pairs_with_ties_and_infinities(spark):
         "narrow": 1 + signal * 1e-13,
         "unbounded": np.where(abs(signal) > 1, signal * np.inf, signal),
     }
-    parts = [pa.table({"model": [m] * 3000, "label": labels, "score": s}) for m, s in models.items()]
+    parts = [
+        pa.table({"model": [model] * 3000, "label": labels, "score": values})
+        for model, values in models.items()
+    ]
     table = spark.createDataFrame(pa.concat_tables(parts))
     expected = {model: pair_auc(labels, values) for model, values in models.items()}
-    exact, estimated = evaluation.roc_auc(table, ["model"]), evaluation.estimate_roc_auc(table, ["model"])
-    assert dict(exact.select("model", "roc_auc").collect()) == pytest.approx(expected, abs=1e-12)
-    assert dict(estimated.select("model", "roc_auc").collect()) == pytest.approx(expected, abs=0.003)
+    for area, error in ((evaluation.roc_auc, 1e-12), (evaluation.estimate_roc_auc, 0.003)):
+        found = dict(area(table, ["model"]).select("model", "roc_auc").collect())
+        assert found == pytest.approx(expected, abs=error)
 
 
 def test_raw_auc_of_the_logged_models(spark, medium):
@@ -69,9 +73,10 @@ def test_raw_auc_of_the_logged_models(spark, medium):
 
 
 def test_fold_summaries_use_the_population_deviation(spark):
-    folds = spark.createDataFrame([(v, v, v, v, None) for v in (0.7, 0.8, 0.9, 0.8, 0.8)], ", ".join(
-        f"{name} DOUBLE" for name in evaluation.METRICS
-    ))
+    folds = spark.createDataFrame(
+        [(value, value, value, value, None) for value in (0.7, 0.8, 0.9, 0.8, 0.8)],
+        ", ".join(f"{name} DOUBLE" for name in evaluation.METRICS),
+    )
     summary = {row[0]: row[1:] for row in rows(evaluation.summarize_folds(folds))}
     assert summary["f1"] == (5, 0.8, 0.063245553)
     assert summary["roc_auc"] == (0, None, None)

@@ -80,7 +80,8 @@ def test_the_saved_winner_gives_the_reported_results(spark, data, folder):
     folds = data.only(validation.FOLD_FITS)
     alone = frame(validation.unseen_scores(result.best.learner.train(folds), folds))
     aucs = [pair_auc(own.label, own.score) for _, own in alone.groupby("fold")]
-    assert (result.best.mean_auc, result.best.std_auc) == pytest.approx((np.mean(aucs), np.std(aucs)))
+    assert result.best.mean_auc == pytest.approx(np.mean(aucs))
+    assert result.best.std_auc == pytest.approx(np.std(aucs))
 
 
 def test_a_boosting_curve_starts_at_the_training_share(data):

@@ -62,12 +62,13 @@ def test_copies_are_removed_across_batches_and_restarts(spark, tmp_path, folder)
 
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, folder, monkeypatch):
     monkeypatch.setattr(sinks, "CHANGES_PER_SNAPSHOT", 1)
-    Classifier(TOY, GaussianNB()).fit(toy_table(spark)).save(f"{folder}/model")
+    model = f"{folder}/model"
+    Classifier(TOY, GaussianNB()).fit(toy_table(spark)).save(model)
     feed = Feed(spark, tmp_path, "id INT, at INT, number INT")
 
     def current():
         features = feed.stream().selectExpr("*", *(f"DOUBLE(1) AS {name}" for name in TOY.features))
-        table = jobs.current_predictions(features, f"{folder}/model", ["id"], ["at", "number"], folder)
+        table = jobs.current_predictions(features, model, ["id"], ["at", "number"], folder)
         return rows(catch_up(table).where("probability BETWEEN 0 AND 1").select("id", "number"))
 
     feed.deliver((1, 5, 1), (2, 5, 2), (2, 5, 3))
@@ -87,7 +88,7 @@ def test_a_late_score_counts_on_its_own_day(spark, tmp_path, folder):
     assert first[:7] == (1, early.date(), 1, 1, 0, 0, 0.5) and second[2:6] == (0, 0, 1, 0)
 
 
-def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, tmp_path, folder, monkeypatch):
+def test_a_batch_that_fails_after_writing_counts_once(spark, tmp_path, folder, monkeypatch):
     feed, publish = Feed(spark, tmp_path, "x DOUBLE, flat DOUBLE, void DOUBLE"), sinks.publish
 
     def moments():

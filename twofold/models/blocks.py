@@ -39,6 +39,7 @@ MAX_CLOSURE_BYTES = 2**17
 
 Kernel = Callable[[Any, Any], Any]
 Solver = Generator[Any, Any, Any]
+Payload = dict[int, bytes] | Broadcast
 SolverKey = tuple[int, Hashable]
 
 # A task whose input is less than one TCP segment waits 40 ms for a delayed acknowledgement. This
@@ -181,7 +182,7 @@ class Blocks:
             by_fit = self.total(kernel, requests) if requests else {}
             totals = {(fit, name): by_fit[fit][name] for fit in by_fit for name in by_fit[fit]}
 
-    def _apply(self, kernel: Kernel, payload: dict[int, bytes] | Broadcast) -> RDD:
+    def _apply(self, kernel: Kernel, payload: Payload) -> RDD:
         return self._values.mapPartitionsWithIndex(functools.partial(_run, kernel, payload))
 
     def _release_superseded(self) -> None:
@@ -199,7 +200,7 @@ def _pickled(arguments: Mapping[int, Any]) -> dict[int, bytes]:
     return {fit: pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for fit, value in arguments.items()}
 
 
-def _run(kernel: Kernel, payload: dict[int, bytes] | Broadcast, _: int, items: Iterable) -> Iterator:
+def _run(kernel: Kernel, payload: Payload, _: int, items: Iterable) -> Iterator:
     _settle_worker()
     arguments = payload.value if isinstance(payload, Broadcast) else payload
     for (fit, shard), value in items:

@@ -1,34 +1,28 @@
-"""An encoder and a learner as one ``pyspark.ml`` stage that goes from raw columns to predictions."""
+"""An encoder and a learner as one ``pyspark.ml`` stage, from raw columns to predictions."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from twofold.models.base import Learner, Scorer
 from twofold.models.training import TrainingSet
 from twofold.operators.encoding import Encoder, Encoding
-from twofold.operators.fits import FULL_FIT
 from twofold.operators.roles import Roles
-from twofold.operators.splitting import assign_folds
 from twofold.runtime.stages import FittedStage, Stage
-from twofold.sources.tables import small_table
 
 
 @dataclass(eq=False)
 class Classifier(Stage):
-    """Learns from all rows of a table whose label is 0 or 1; by default on the standard encoding."""
+    """Learns from a table whose every label is 0 or 1, by default on the standard encoding."""
 
     roles: Roles
     learner: Learner
     encoder: Encoder | None = None
 
     def _fit(self, dataset: DataFrame) -> FittedClassifier:
-        table = self.roles.select(dataset)
-        rows = assign_folds(table, None, self.roles.key, test_share=0, n_folds=1)
-        with TrainingSet(rows, self.roles, encoder=self.encoder) as data:
+        with TrainingSet.of_all_rows(dataset, self.roles, self.encoder) as data:
             return FittedClassifier(data.encoding, self.learner.train(data))
 
 
@@ -41,19 +35,3 @@ class FittedClassifier(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.scorer.score(self.encoding.encode(dataset))
-
-    def slot_names(self, spark: SparkSession) -> list[str]:
-        """The names of the model's slots, whose number training has bounded."""
-        slots = self.encoding.slots(spark).select("position", "feature")
-        return [feature for _, feature in sorted(slots.collect())]
-
-    def feature_importances(self, spark: SparkSession, top: int | None = None) -> DataFrame:
-        """``position``, ``feature`` and ``importance``; no rows for a model without importances."""
-        importances = self.scorer.importances(FULL_FIT)
-        named = [] if importances is None else zip(self.slot_names(spark), np.asarray(importances))
-        ranked = sorted(named, key=lambda slot: (-slot[1], slot[0]))[:top]
-        return small_table(
-            spark,
-            [(position, name, float(share)) for position, (name, share) in enumerate(ranked, 1)],
-            "position INT, feature STRING, importance DOUBLE",
-        )

@@ -116,7 +116,7 @@ class CategoryIndexer(Stage):
         totals = entries.groupBy(FIT, "feature").agg(
             F.expr("count(*)"), F.expr("min_by(code, struct(-n_rows, code))")
         )
-        found = {(fit, feature): Vocabulary(*rest, None) for fit, feature, *rest in totals.collect()}
+        found = {(fit, place): Vocabulary(*rest, None) for fit, place, *rest in totals.collect()}
         return found, entries.drop("n_rows")
 
 

@@ -91,7 +91,8 @@ class Encoding(FittedStage):
 
     def layout(self, fit: int = FULL_FIT) -> Layout:
         """The slots of a fit."""
-        sizes = (self.categories.vocabulary(name, fit).size for name in self.categories.vocabularies)
+        index = self.categories
+        sizes = (index.vocabulary(name, fit).size for name in index.vocabularies)
         return Layout(len(self.numeric_columns(fit)), tuple(sizes))
 
     def encode(self, table: DataFrame, fits: Sequence[int] = (FULL_FIT,)) -> DataFrame:
@@ -133,7 +134,8 @@ class Encoding(FittedStage):
         vocabularies = [self.categories.vocabulary(name, fit) for name in names]
         for name, offset, vocabulary in zip(names, offsets, vocabularies):
             for code, value in enumerate(vocabulary.values or ()):
-                listed.append((offset + code, name, value, float(code == vocabulary.mode), 0.0, 1.0))
+                is_fill = float(code == vocabulary.mode)
+                listed.append((offset + code, name, value, is_fill, 0.0, 1.0))
         slots = small_table(
             spark,
             listed,

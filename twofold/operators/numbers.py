@@ -147,7 +147,9 @@ class NumberImputation(FittedStage):
             return f"coalesce({per_fit(values)}, {getattr(Scaling(self.fallback), part)}D)"
 
         filled = f"coalesce({as_number(name)}, {learnt('fill')})"
-        return f"({filled} - {learnt('center')}) / {learnt('scale')}" if self.standardize else filled
+        if not self.standardize:
+            return filled
+        return f"({filled} - {learnt('center')}) / {learnt('scale')}"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.scalings)

@@ -66,7 +66,8 @@ ROC_CURVE = f"""
         tp / nullif(sum(sum(label)) OVER whole, 0) AS tpr,
         fp / nullif(sum(sum(1 - label)) OVER whole, 0) AS fpr
     FROM usable GROUP BY model_id, score
-    WINDOW whole AS (PARTITION BY model_id), falling AS (PARTITION BY model_id ORDER BY score DESC)"""
+    WINDOW whole AS (PARTITION BY model_id),
+        falling AS (PARTITION BY model_id ORDER BY score DESC)"""
 
 CLASSIFICATION_REPORT = f"""
     WITH {USABLE_SCORES},

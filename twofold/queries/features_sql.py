@@ -36,7 +36,8 @@ IMPUTE_MODE = _per_admission(_MODE_FILLED + " AS {name}", PATIENTS.categorical)
 
 STANDARD_SCALE = _per_admission(
     f"""({_MEDIAN_FILLED} - (SELECT avg({_MEDIAN_FILLED}) FROM patients))
-        / (SELECT coalesce(nullif(stddev_pop({_MEDIAN_FILLED}), 0), 1) FROM patients) AS {{name}}""",
+        / (SELECT coalesce(nullif(stddev_pop({_MEDIAN_FILLED}), 0), 1) FROM patients)
+        AS {{name}}""",
     PATIENTS.numeric,
 )
 
@@ -50,12 +51,14 @@ _BLOCKS = union(
     f"SELECT '{{name}}' AS feature, {{place}} AS place, {_WIDTH} AS size", PATIENTS.categorical
 )
 _NUMERIC_CELLS = union(
-    f"SELECT record_id, {{place}} AS position, coalesce({_MEAN_FILLED}, 0) AS value FROM admissions",
+    f"""SELECT record_id, {{place}} AS position, coalesce({_MEAN_FILLED}, 0) AS value
+    FROM admissions""",
     PATIENTS.numeric,
 )
 ASSEMBLE_FEATURES = f"""
     WITH blocks AS (
-        SELECT *, {len(PATIENTS.numeric)} + sum(size) OVER (ORDER BY place) AS stop FROM ({_BLOCKS}))
+        SELECT *, {len(PATIENTS.numeric)} + sum(size) OVER (ORDER BY place) AS stop
+        FROM ({_BLOCKS}))
     SELECT *, (SELECT max(stop)::INT FROM blocks) AS width FROM (
         {_NUMERIC_CELLS}
         UNION ALL

@@ -15,7 +15,6 @@ WRITE_TRAINING_SETS = """
             AS is_test
         FROM known),
     dealt AS (
-        SELECT label,
-            if(is_test, -1, (row_number() OVER (PARTITION BY is_test ORDER BY label) - 1) % 5) AS fold
-        FROM marked)
-    SELECT fold::INT AS fold, label, count(*) AS n_rows, count(*) AS n_ids FROM dealt GROUP BY ALL"""
+        SELECT *, row_number() OVER (PARTITION BY is_test ORDER BY label) - 1 AS turn FROM marked)
+    SELECT if(is_test, -1, turn % 5)::INT AS fold, label, count(*) AS n_rows, count(*) AS n_ids
+    FROM dealt GROUP BY ALL"""

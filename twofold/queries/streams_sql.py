@@ -9,7 +9,8 @@ from twofold.queries.loading_sql import judged_records
 from twofold.queries.preparation_sql import DROP_DUPLICATES
 
 STREAM_CSV_INGEST = f"""
-    SELECT file_id, count(*) FILTER (is_kept) AS n_kept, count(*) FILTER (NOT is_kept) AS n_rejected,
+    SELECT file_id, count(*) FILTER (is_kept) AS n_kept,
+        count(*) FILTER (NOT is_kept) AS n_rejected,
         count(*) FILTER (is_kept AND survived_1_year IN (0, 1)) AS n_labelled
     FROM patient_files LEFT JOIN ({judged_records("patient_files", PATIENT_FIELDS)}) USING (file_id)
     GROUP BY file_id"""
