@@ -10,6 +10,7 @@ from twofold.models import blocks
 from twofold.models.boosting import BoostedTrees
 from twofold.models.network import NeuralNetwork
 from twofold.models.training import TrainingSet
+from twofold.runtime.storage import find
 
 
 def test_shards_stay_bounded_as_a_table_grows():
@@ -53,10 +54,15 @@ def test_boosting_survives_losing_every_cached_block(spark, monkeypatch):
         np.testing.assert_array_equal(learner.train(data).ensembles[-1].nodes.value, expected)
 
 
-def test_training_leaves_nothing_cached_even_if_it_fails(spark):
+def test_training_leaves_no_cache_or_checkpoint_even_if_the_job_fails(spark, monkeypatch):
+    def checkpoints():
+        return set(find(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*"))
+
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 1)
     cached = spark.sparkContext._jsc.getPersistentRDDs
-    before = set(cached())
+    cached_before = set(cached())
     with pytest.raises(RuntimeError), TrainingSet.of_all_rows(toy_table(spark), TOY) as data:
-        BoostedTrees(rounds=10, depth=1).train(data)
+        written_before = checkpoints()
+        BoostedTrees(rounds=18, depth=1).train(data)
         raise RuntimeError
-    assert set(cached()) <= before
+    assert set(cached()) <= cached_before and checkpoints() == written_before

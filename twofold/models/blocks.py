@@ -22,13 +22,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from twofold.models.matrix import Matrix, matrices_by_fit
 from twofold.operators.encoding import CODES, NUMBERS, Layout
 from twofold.operators.fits import FIT
 from twofold.operators.splitting import DRAW
-from twofold.runtime.storage import shared_folder
+from twofold.runtime.storage import discard_checkpoint, shared_folder
 from twofold.runtime.tasks import ship_package
 
 MAX_SHARD_CELLS = 2**22
@@ -77,9 +77,11 @@ class Blocks:
     Each method calls ``kernel(value, arguments[fit])`` in tasks and skips the other fits.
     """
 
-    def __init__(self, values: RDD, n_shards: int):
+    def __init__(self, spark: SparkSession, values: RDD, n_shards: int):
+        self._spark = spark
         self._values = _cached(values)
         self._superseded: list[RDD] = []
+        self._checkpoints: list[RDD] = []
         self._n_updates = 0
         self.n_shards = n_shards
 
@@ -97,7 +99,7 @@ class Blocks:
         n_tasks = min(spark.sparkContext.defaultParallelism, n_shards * len(layouts))
         if n_tasks > n_shards:
             blocks = blocks.partitionBy(n_tasks, lambda key: key[0] * n_shards + key[1])
-        return cls(blocks, n_shards)
+        return cls(spark, blocks, n_shards)
 
     def __enter__(self) -> Blocks:
         return self
@@ -106,13 +108,13 @@ class Blocks:
         self.release()
 
     def release(self) -> None:
-        """Free the cache."""
-        self._release_superseded()
+        """Free the cache and the checkpoints that updates have written."""
+        self._release_superseded(kept_checkpoints=0)
         self._values.unpersist()
 
     def map(self, kernel: Kernel, arguments: Mapping[int, Any]) -> Blocks:
         """A cached copy with new values."""
-        return Blocks(self._apply(kernel, _pickled(arguments)), self.n_shards)
+        return Blocks(self._spark, self._apply(kernel, _pickled(arguments)), self.n_shards)
 
     def update(self, kernel: Kernel, arguments: Mapping[int, Any]) -> None:
         """Replace the values, now and then cutting the lineage with a reliable checkpoint."""
@@ -121,6 +123,7 @@ class Blocks:
         self._n_updates += 1
         if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
             self._values.checkpoint()
+            self._checkpoints.append(self._values)
 
     @contextmanager
     def results(self, kernel: Kernel, arguments: Mapping[int, Any]) -> Iterator[RDD]:
@@ -134,7 +137,7 @@ class Blocks:
                 yield self._apply(kernel, shared)
             finally:
                 shared.destroy()
-        self._release_superseded()
+        self._release_superseded(kept_checkpoints=1)
 
     def total(
         self, kernel: Kernel, arguments: Mapping[int, Any], combine: Kernel = add
@@ -185,9 +188,11 @@ class Blocks:
     def _apply(self, kernel: Kernel, payload: Payload) -> RDD:
         return self._values.mapPartitionsWithIndex(functools.partial(_run, kernel, payload))
 
-    def _release_superseded(self) -> None:
+    def _release_superseded(self, kept_checkpoints: int) -> None:
         while self._superseded:
             self._superseded.pop().unpersist()
+        while len(self._checkpoints) > kept_checkpoints:
+            discard_checkpoint(self._spark, self._checkpoints.pop(0))
 
 
 def _cached(values: RDD) -> RDD:

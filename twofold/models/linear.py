@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,13 +10,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twofold.models.additive import Terms, additive_score
 from twofold.models.base import Learner, Scorer
 from twofold.models.blocks import Block, Solver, add
 from twofold.models.descent import Minimum, Slope, minimize
 from twofold.models.matrix import sigmoid
 from twofold.models.training import TrainingSet
-from twofold.operators.encoding import CODES, NUMBERS, Layout, with_vector
-from twofold.operators.fits import per_fit
+from twofold.operators.encoding import Layout, with_vector
 from twofold.runtime.tasks import concurrently
 
 MAX_NEWTON_SLOTS = 512
@@ -83,29 +82,11 @@ class LinearScorer(Scorer):
     solutions: dict[int, Minimum]
 
     def with_score(self, encoded: DataFrame, name: str) -> DataFrame:
-        points = {fit: solution.point for fit, solution in self.solutions.items()}
-        terms = [per_fit({fit: point[-1] for fit, point in points.items()})]
-        for slot in range(max(layout.n_numbers for layout in self.layouts.values())):
-            fits = [fit for fit, layout in self.layouts.items() if slot < layout.n_numbers]
-            weight = per_fit({fit: points[fit][slot] for fit in fits})
-            terms.append(f"coalesce({weight} * get({NUMBERS}, {slot}), 0D)")
-        terms += indicator_terms(points, self.layouts)
-        return encoded.withColumn(name, F.expr(sum_of(terms)))
-
-
-def indicator_terms(weights: Mapping[int, np.ndarray], layouts: Mapping[int, Layout]) -> list[str]:
-    """Per categorical column, an expression for the weight of the slot that is 1, if any."""
-    by_column: dict[int, dict[int, list[float]]] = {}
-    for fit, layout in layouts.items():
-        for place, (offset, size) in enumerate(zip(layout.offsets, layout.sizes)):
-            by_column.setdefault(place, {})[fit] = [0.0, *weights[fit][offset : offset + size]]
-    return [f"{per_fit(tables)}[{CODES}[{place}] + 1]" for place, tables in by_column.items()]
-
-
-def sum_of(terms: Sequence[str]) -> str:
-    """A sum nested by halves, since a chain of many hundred terms overflows Spark's stack."""
-    half = len(terms) // 2
-    return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})" if half else terms[0]
+        terms = {
+            fit: Terms(found.point[-1], found.point[:, None], found.point)
+            for fit, found in self.solutions.items()
+        }
+        return encoded.withColumn(name, F.expr(additive_score("{p}[0] * {x}", terms, self.layouts)))
 
 
 def logistic_slope(cells: np.ndarray, targets: np.ndarray, point: np.ndarray) -> Slope:

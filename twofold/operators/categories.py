@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -20,7 +20,8 @@ from twofold.operators.profiling import category_counts
 from twofold.runtime.stages import FittedStage, Stage
 from twofold.runtime.storage import checkpoint
 
-MAX_INLINE_VALUES = 2048
+MAX_COLLECTED_VALUES = 2**14
+MAX_INLINE_VALUES = 256
 MAX_INLINE_LENGTH = 1024
 
 
@@ -85,11 +86,8 @@ class CategoryIndexer(Stage):
             raise ValueError(f"unknown order {self.order!r}; use 'value' or 'frequency'")
         counts = category_counts(with_fit(dataset), self.columns, self.upper_case, by=[FIT])
         short_value = F.expr(f"IF(octet_length(value) <= {MAX_INLINE_LENGTH}, value, NULL)")
-        first = counts.withColumn("value", short_value).take(MAX_INLINE_VALUES + 1)
-        if len(first) <= MAX_INLINE_VALUES and all(row.value is not None for row in first):
-            found, entries = self._list(first), None
-        else:
-            found, entries = self._tabulate(counts)
+        first = counts.withColumn("value", short_value).take(MAX_COLLECTED_VALUES + 1)
+        found, entries = (self._list(first), None) if _is_small(first) else self._tabulate(counts)
 
         vocabularies: dict[str, dict[int, Vocabulary]] = {name: {} for name in self.columns}
         for (fit, feature), vocabulary in found.items():
@@ -178,3 +176,13 @@ class CategoryIndex(FittedStage):
                 for (output, size), column in zip(sizes.items(), quoted(sizes))
             }
         )
+
+
+def _is_small(counts: list[Row]) -> bool:
+    """Whether these are all values, none blanked for its length, and few enough to search."""
+    sizes = Counter((row[FIT], row.feature) for row in counts)
+    return (
+        len(counts) <= MAX_COLLECTED_VALUES
+        and all(row.value is not None for row in counts)
+        and all(size <= MAX_INLINE_VALUES for size in sizes.values())
+    )

@@ -98,11 +98,7 @@ class Encoding(FittedStage):
     def encode(self, table: DataFrame, fits: Sequence[int] = (FULL_FIT,)) -> DataFrame:
         """Add ``_numbers`` and ``_codes``, as the row's fit (one of ``fits``) encodes them."""
         require_columns(table, [*self.numbers.scalings, *self.categories.vocabularies])
-        slotted = [self.numeric_columns(fit) for fit in fits]
-        names = [name for name in self.numbers.scalings if any(name in kept for kept in slotted)]
-        numbers = array_of(map(self.numbers.expression, names), "DOUBLE")
-        if any(kept != names for kept in slotted):
-            numbers = f"array_compact({numbers})"
+        numbers = self.numbers.slot_array(fits)
         codes = [f"_code_{place}" for place in range(len(self.categories.vocabularies))]
         return (
             self.categories.with_codes(with_fit(table), codes)

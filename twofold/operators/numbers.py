@@ -9,20 +9,23 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from twofold.functions.sql import array_of, literal
 from twofold.functions.values import as_number
 from twofold.operators.cleaning import require_columns
-from twofold.operators.fits import FIT, per_fit, with_fit
+from twofold.operators.fits import FIT, FULL_FIT, per_fit, with_fit
 from twofold.operators.ordering import BUCKET_SUMMARY, buckets_by_group, values_at_ranks
 from twofold.runtime.stages import FittedStage, Stage
 
 BUCKET_WIDTH = 0.01
 STABLE_BITS = 42
+# With more columns, the generated method is too long for the JVM to compile, and a loop is faster.
+MAX_WRITTEN_OUT = 36
 
 
 @dataclass(frozen=True)
@@ -137,24 +140,39 @@ class NumberImputation(FittedStage):
         default = None if self.fallback is None else Scaling(self.fallback)
         return self.scalings[name].get(fit, default)
 
-    def expression(self, name: str) -> str:
-        """The filled and scaled column as a double."""
-
-        def learnt(part: str) -> str:
-            values = {fit: getattr(found, part) for fit, found in self.scalings[name].items()}
-            if self.fallback is None:
-                return per_fit(values)
-            return f"coalesce({per_fit(values)}, {getattr(Scaling(self.fallback), part)}D)"
-
-        filled = f"coalesce({as_number(name)}, {learnt('fill')})"
-        if not self.standardize:
-            return filled
-        return f"({filled} - {learnt('center')}) / {learnt('scale')}"
+    def slot_array(self, fits: Sequence[int]) -> str:
+        """An expression for the encoded columns, without those that the row's fit cannot fill."""
+        names = [name for name in self.scalings if any(self.scaling(name, fit) for fit in fits)]
+        states = {fit: [self._state(name, fit) for name in names] for fit in fits}
+        if len(names) <= (MAX_WRITTEN_OUT if len(fits) == 1 else MAX_WRITTEN_OUT // 3):
+            cells = [
+                _encoded(as_number(name), per_fit({fit: states[fit][place] for fit in fits}))
+                for place, name in enumerate(names)
+            ]
+            slots = array_of(cells, "DOUBLE")
+        else:
+            values = array_of(map(as_number, names), "DOUBLE")
+            slots = f"zip_with({values}, {per_fit(states)}, (x, state) -> {_encoded('x', 'state')})"
+        is_whole = all(self.scaling(name, fit) for name in names for fit in fits)
+        return slots if is_whole else f"array_compact({slots})"
+
+    def _state(self, name: str, fit: int) -> tuple[float | None, ...]:
+        scaling = self.scaling(name, fit)
+        return astuple(scaling) if scaling else (None, None, 1.0)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.scalings)
-        filled = {name + self.suffix: F.expr(self.expression(name)) for name in self.scalings}
-        return with_fit(dataset).withColumns(filled).drop(FIT)
+        outputs = {}
+        for name in self.scalings:
+            value = as_number(name)
+            if self.standardize or self.scaling(name, FULL_FIT):
+                value = _encoded(value, literal(self._state(name, FULL_FIT)))
+            outputs[name + self.suffix] = F.expr(value)
+        return dataset.withColumns(outputs)
+
+
+def _encoded(value: str, state: str) -> str:
+    return f"(coalesce({value}, get({state}, 0)) - get({state}, 1)) / get({state}, 2)"
 
 
 def _combine(parts: list[Row]) -> Summary:

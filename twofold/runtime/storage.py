@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -34,20 +35,28 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def discard_checkpoint(spark: SparkSession, values: RDD) -> None:
+    """Delete the files that checkpointing ``values`` wrote, once nothing depends on them."""
+    if values.isCheckpointed():
+        files, location = _locate(spark, values.getCheckpointFile())
+        files.delete(location, True)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     files, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in files.globStatus(location) or ()]
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; fails if it exists."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file, failing if it exists, and return its path with the file system."""
     files, location = _locate(spark, path)
     stream = files.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    return files.makeQualified(location).toString()
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

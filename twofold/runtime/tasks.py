@@ -69,6 +69,5 @@ def ship_package(spark: SparkSession) -> None:
             for source in package.rglob("*.py"):
                 files.write(source, source.relative_to(package.parent))
         path = f"{new_folder(spark, package.name)}.zip"
-        write_file(spark, path, archive.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(write_file(spark, path, archive.getvalue()))
         _shipped_to.add(context)
