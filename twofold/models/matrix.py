@@ -33,15 +33,17 @@ class Matrix:
         return len(self.numbers)
 
     def __getitem__(self, rows: slice | np.ndarray) -> Matrix:
-        return Matrix(self.numbers[rows], self.codes[rows], self.layout)
+        if isinstance(rows, slice):
+            return Matrix(self.numbers[rows], self.codes[rows], self.layout)
+        return Matrix(self.numbers.take(rows, axis=0), self.codes.take(rows, axis=0), self.layout)
 
     def dense(self, dtype: type = np.float64) -> np.ndarray:
         """One column per slot."""
         cells = np.zeros((len(self), self.layout.width), dtype)
         cells[:, : self.layout.n_numbers] = self.numbers
+        row_starts = np.arange(len(self)) * self.layout.width
         for codes, offset in zip(self.codes.T, self.layout.offsets):
-            rows = np.flatnonzero(codes >= 0)
-            cells[rows, codes[rows] + offset] = 1
+            cells.ravel()[(row_starts + codes + offset)[codes >= 0]] = 1
         return cells
 
     def chunks(self, cells_per_row: int = 0) -> Iterator[slice]:
