@@ -9,6 +9,7 @@ from twofold.operators.merging import latest
 from twofold.operators.roles import Roles
 from twofold.sources.csv import CsvFormat
 
+# The columns of each data set: identifiers, which are never features, and the roles of the rest.
 CARE_SITUATION = "id_patient_care_situation"
 PATIENT_IDS = (CARE_SITUATION, "patient_id")
 CONDITION_FLAGS = ("a", "b", "c", "d", "e", "f", "z")

@@ -20,11 +20,12 @@ from twofold.operators.cleaning import require_columns
 from twofold.operators.ordering import BUCKET_SUMMARY, buckets_by_group, values_at_ranks
 from twofold.runtime.storage import checkpoint
 
+# The defaults of every job: the random seed, the share of rows held out and the number of folds.
 SEED = 42
 TEST_SHARE = 0.2
 N_FOLDS = 5
-HOLDOUT = -1
 
+HOLDOUT = -1
 DRAW, FOLD = "_draw", "_fold"
 
 COPIES_PER_TASK = 100_000

@@ -38,11 +38,13 @@ from twofold.runtime.tasks import concurrently
 from twofold.sources.csv import CsvExports
 from twofold.sources.tables import publish, publish_all
 
+# The settings that tuning tries: 27 for boosting and 18 for the network.
 BOOSTING_GRID = grid(BoostedTrees(), rate=(0.01, 0.1, 0.2), depth=(3, 5, 7), rounds=(50, 100, 150))
 NETWORK_GRID = grid(
     NeuralNetwork(), alpha=(1e-5, 1e-4, 1e-3), layers=((50,), (100,), (50, 50)), rate=(0.001, 0.01)
 )
 
+# The classifiers that each study compares, by the names that they have in its report.
 PASSENGER_MODELS = {
     "decision_tree": DecisionTree(),
     "random_forest": RandomForest(),

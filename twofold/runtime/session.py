@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -21,8 +21,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """Start a session. ``settings`` and those of ``spark-submit`` outrank the recommended ones."""
+    chosen = list((settings or {}).items())
+    # A configuration sees what was submitted only once the JVM is running.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
     spark = SparkSession.builder.appName("twofold").config(conf=conf).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
