@@ -46,6 +46,11 @@ def odd(tmp_path_factory):
     return str(tables)
 
 
+@pytest.fixture(params=["odd", pytest.param("medium", marks=pytest.mark.slow)])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "out")

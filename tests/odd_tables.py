@@ -1,7 +1,7 @@
 """Small versions of the ten tables, full of awkward rows. Everything in them is made up.
 
 They have hot keys, exact copies, ties, NaN, both zeros, empty and quoted text, characters beyond
-the basic plane, and columns without any value.
+the basic plane, and columns without any value. Each label can be learnt from one of the features.
 """
 
 import csv
@@ -50,12 +50,19 @@ def write_odd_tables(folder, seed=0):
             columns.setdefault(name, pa.array(chance.choices(pool, k=n_rows), TYPES[kind]))
         return pa.table(columns)
 
+    def with_clue(rows, feature, target, positive):
+        clues = [8 * (held == positive) + chance.randrange(9) for held in rows[target].to_pylist()]
+        place = rows.column_names.index(feature)
+        return rows.set_column(place, feature, pa.array([None, *clues[1:]], pa.int32()))
+
     situations = [*range(140, 200), *[170] * 30]
     features = dict(list(PATIENT_FIELDS.items())[:17])
     sparse = {"z": [0, None], "f": [None], "patient_mental_condition": [None], "unnamed_18": [NAN]}
+    patients = table(150, CARE_SITUATION, PATIENT_FIELDS, survived_1_year=LABELS, **sparse)
     passengers = table(150, "passengerid", PASSENGER_FIELDS, survived=[0, 0, 1, 1, None])
+    students = table(150, "student_id", STUDENT_FIELDS, target=POOLS["wide string"])
     tables = {
-        "patients": table(150, CARE_SITUATION, PATIENT_FIELDS, survived_1_year=LABELS, **sparse),
+        "patients": with_clue(patients, "patient_age", "survived_1_year", 1),
         "admissions": table(
             150,
             "record_id",
@@ -72,8 +79,8 @@ def write_odd_tables(folder, seed=0):
             id_patient_care_situation=situations,
             survived_1_year=LABELS,
         ),
-        "passengers": passengers.take([*range(150), *[0] * 75]),
-        "students": table(150, "student_id", STUDENT_FIELDS, target=POOLS["wide string"]),
+        "passengers": with_clue(passengers, "pclass", "survived", 1).take([*range(150), *[0] * 75]),
+        "students": with_clue(students, "units_approved", "target", "Dropout"),
         "model_scores": table(
             400,
             "score_id",

@@ -1,12 +1,10 @@
 """Passes over cached blocks."""
 
-import operator
-
 import numpy as np
 import pytest
 
 from tests.support import TOY, toy_table
-from twofold.models import blocks
+from twofold.models import blocks, shards
 from twofold.models.boosting import BoostedTrees
 from twofold.models.network import NeuralNetwork
 from twofold.models.training import TrainingSet
@@ -15,17 +13,20 @@ from twofold.runtime.storage import find
 
 def test_shards_stay_bounded_as_a_table_grows():
     for n_rows in (1, 10**5, 10**9, 10**12):
-        assert n_rows * 15 / blocks.shard_count(n_rows, 15) <= blocks.MAX_SHARD_CELLS
-    assert blocks.shard_count(1, 15) > 1
+        (n_shards,) = {shards.Sharding.of(n_rows, 15, n_cores).n_shards for n_cores in (1, 8000)}
+        assert n_shards > 1 and n_rows * 15 / n_shards <= shards.MAX_SHARD_CELLS
 
 
-def test_many_shards_are_combined_in_order(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "ROWS_WORTH_A_TASK", 5)
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
+@pytest.mark.parametrize(("tasks_per_core", "shards_per_task"), [(4, 1), (0, 3)])
+def test_many_shards_are_combined_in_one_order(spark, monkeypatch, tasks_per_core, shards_per_task):
+    monkeypatch.setattr(shards, "ROWS_WORTH_A_TASK", 5)
+    monkeypatch.setattr(shards, "FAN_IN", 3)
+    monkeypatch.setattr(shards, "MIN_TASKS_PER_CORE", tasks_per_core)
     with TrainingSet.of_all_rows(toy_table(spark), TOY) as data:
-        found = data.blocks.total(lambda b, _: [(b.shard, len(b.labels))], {-1: None}, operator.add)
-    shards, sizes = zip(*found[-1])
-    assert (shards, sum(sizes)) == (tuple(range(11)), 600)
+        assert data.blocks.sharding.shards_per_task == shards_per_task
+        assert data.blocks.total(lambda block, _: len(block.labels), {-1: None}) == {-1: 600}
+        order = data.blocks.total(lambda block, _: block.shard, {-1: None}, "({} {})".format)
+    assert order == {-1: "(((((0 1) 2) ((3 4) 5)) ((6 7) 8)) (9 10))"}
 
 
 def test_a_model_is_the_same_to_the_last_bit_for_any_partitioning(spark):

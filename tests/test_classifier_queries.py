@@ -1,4 +1,4 @@
-"""The single-classifier queries on the test tables: brute force where possible, else quality."""
+"""The single-classifier queries: brute force where possible, otherwise held-out quality."""
 
 import math
 
@@ -19,9 +19,9 @@ from twofold.queries import classifiers
 from twofold.sources.tables import read_published
 
 
-@pytest.fixture(scope="module")
-def patients(medium):
-    return stored(medium, "patients").query("survived_1_year in (0, 1)").sort_values(CARE_SITUATION)
+@pytest.fixture
+def patients(tables):
+    return stored(tables, "patients").query("survived_1_year in (0, 1)").sort_values(CARE_SITUATION)
 
 
 def training_and_test(scores):
@@ -29,6 +29,16 @@ def training_and_test(scores):
     return scores[~scores.is_test], scores[scores.is_test]
 
 
+@pytest.mark.parametrize(
+    "name", ["decision_tree", "random_forest", "boosted_trees", "mlp", "svm_rbf", "svm_probability"]
+)
+def test_the_clue_in_awkward_rows_is_learnt(spark, odd, name):
+    scores = frame(getattr(classifiers, name)(spark, odd))
+    _, test = training_and_test(scores)
+    assert scores.notna().all(axis=None) and (test.label == test.prediction).mean() > 0.7
+
+
+@pytest.mark.slow
 def test_decision_tree(spark, medium):
     training, test = training_and_test(frame(classifiers.decision_tree(spark, medium)))
     shares = training.groupby("probability").label.mean()
@@ -36,18 +46,21 @@ def test_decision_tree(spark, medium):
     assert pair_auc(test.label, test.probability) > 0.58
 
 
+@pytest.mark.slow
 def test_random_forest(spark, medium):
     _, test = training_and_test(frame(classifiers.random_forest(spark, medium)))
     assert pair_auc(test.label, test.probability) > 0.74
     assert (test.prediction == (test.probability > 0.5)).all()
 
 
+@pytest.mark.slow
 def test_boosted_trees(spark, medium):
     training, test = training_and_test(frame(classifiers.boosted_trees(spark, medium)))
     assert pair_auc(test.label, test.probability) > 0.75
     assert training.probability.mean() == pytest.approx(training.label.mean(), abs=0.01)
 
 
+@pytest.mark.slow
 def test_neural_network(spark, medium, folder):
     training, test = training_and_test(frame(classifiers.mlp(spark, medium, folder)))
     assert pair_auc(test.label, test.probability) > 0.72
@@ -72,33 +85,33 @@ def test_calibrated_margins(spark, medium):
     assert mean_log_loss(test.label, test.probability) < 0.6
 
 
-def test_penalized_logistic_regression(spark, medium, patients, folder):
-    admissions = stored(medium, "admissions").sort_values("record_id")
+def test_penalized_logistic_regression(spark, tables, patients, folder):
+    admissions = stored(tables, "admissions").sort_values("record_id")
     cells, new = (standard_matrix(patients, rows, PATIENTS) for rows in (patients, admissions))
     expected = logistic_probabilities(cells, patients.survived_1_year.to_numpy(), new, penalty=1)
-    found = frame(classifiers.logistic_l2(spark, medium, folder), "record_id")
+    found = frame(classifiers.logistic_l2(spark, tables, folder), "record_id")
     np.testing.assert_allclose(found.probability, expected, atol=1e-9)
     assert read_published(spark, f"{folder}/weights").count() == cells.shape[1] + 1
     assert read_published(spark, f"{folder}/convergence").first().converged
 
 
-def test_plain_logistic_regression(spark, medium, patients):
+def test_plain_logistic_regression(spark, tables, patients):
     numbers = patients[list(PATIENTS.numeric)]
     indicators = [
         patients[name] == value
         for name in PATIENTS.categorical
         for value in patients[name].dropna().unique()
     ]
-    cells = np.column_stack([numbers.fillna(numbers.mean()), *indicators])
-    found = frame(classifiers.logistic_plain(spark, medium), CARE_SITUATION)
+    cells = np.column_stack([numbers.fillna(numbers.mean()).fillna(0), *indicators])
+    found = frame(classifiers.logistic_plain(spark, tables), CARE_SITUATION)
     best = logistic_probabilities(cells, found.label.to_numpy(), cells, penalty=1e-5)
     assert mean_log_loss(found.label, found.probability) < mean_log_loss(found.label, best) + 0.002
     assert found.probability.mean() == pytest.approx(found.label.mean(), abs=0.005)
 
 
-def test_the_rules_bring_the_counted_rows_to_each_node(spark, medium, patients):
+def test_the_rules_bring_the_counted_rows_to_each_node(spark, tables, patients):
     reached, shares = {1: patients}, []
-    for rule in frame(classifiers.decision_tree_shallow(spark, medium), "node").itertuples():
+    for rule in frame(classifiers.decision_tree_shallow(spark, tables), "node").itertuples():
         rows = reached.pop(rule.node)
         assert (rule.n_rows, rule.n_positive) == (len(rows), rows.survived_1_year.sum())
         if rule.feature is None:
@@ -112,14 +125,14 @@ def test_the_rules_bring_the_counted_rows_to_each_node(spark, medium, patients):
     assert pair_auc(*zip(*shares)) > 0.72
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones(spark, medium):
-    passengers = stored(medium, "passengers").drop_duplicates().set_index("passengerid")
+def test_approximate_neighbours_are_nearly_all_true_ones(spark, tables):
+    passengers = stored(tables, "passengers").drop_duplicates().set_index("passengerid")
     known = passengers.query("survived in (0, 1)")
     asked = passengers[passengers.survived.isna()].sort_index()
     cells, new = (standard_matrix(known, rows, PASSENGERS) for rows in (known, asked))
     distances = np.sqrt(squared_distances(new, cells))
 
-    found = frame(classifiers.knn_approx(spark, medium), "passengerid", "position")
+    found = frame(classifiers.knn_approx(spark, tables), "passengerid", "position")
     owners = np.repeat(np.arange(len(asked)), 5)
     true_distances = distances[owners, known.index.get_indexer(found.neighbour_id)]
     np.testing.assert_allclose(found.distance, true_distances, rtol=0, atol=1e-9)

@@ -62,10 +62,10 @@ def test_auc_equals_counting_pairs_with_ties_and_infinities(spark):
         assert found == pytest.approx(expected, abs=error)
 
 
-def test_raw_auc_of_the_logged_models(spark, medium):
-    log = stored(medium, "model_scores").dropna(subset="raw_prediction")
+def test_raw_auc_of_the_logged_models(spark, tables):
+    log = stored(tables, "model_scores").dropna(subset="raw_prediction")
     log = log.assign(score=log.raw_prediction.str[1]).query("label in (0, 1) and score == score")
-    found = frame(queries.roc_auc_raw(spark, medium)).set_index("model_id")
+    found = frame(queries.roc_auc_raw(spark, tables)).set_index("model_id")
     assert sorted(found.index) == sorted(log.model_id.unique())
     for model, own in log.groupby("model_id"):
         expected = (own.label.sum(), (1 - own.label).sum(), pair_auc(own.label, own.score))

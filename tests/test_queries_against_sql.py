@@ -19,11 +19,5 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_on_awkward_rows(spark, odd, query, sql):
-    assert_matches_sql(query(spark, odd), sql, odd)
-
-
-@pytest.mark.slow
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_on_the_test_tables(spark, medium, query, sql):
-    assert_matches_sql(query(spark, medium), sql, medium)
+def test_a_query_matches_its_sql(spark, tables, query, sql):
+    assert_matches_sql(query(spark, tables), sql, tables)

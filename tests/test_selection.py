@@ -93,8 +93,8 @@ def test_a_boosting_curve_starts_at_the_training_share(data):
     assert curve.rounds.tolist() == [0, 3, 6] and curve.train_loss.is_monotonic_decreasing
 
 
-def test_out_of_fold_scores_follow_from_the_folds(spark, medium):
-    scores = frame(selection.out_of_fold_scores(spark, medium)).merge(stored(medium, "patients"))
+def test_out_of_fold_scores_follow_from_the_folds(spark, tables):
+    scores = frame(selection.out_of_fold_scores(spark, tables)).merge(stored(tables, "patients"))
     assert np.ptp(scores.fold.value_counts()) <= 1
     for fold, own in scores.groupby("fold"):
         others = scores[scores.fold != fold]
@@ -103,8 +103,8 @@ def test_out_of_fold_scores_follow_from_the_folds(spark, medium):
         np.testing.assert_allclose(own.log_odds, expected, rtol=1e-8, atol=1e-6)
 
 
-def test_cross_validation_reports_the_scores_that_it_keeps(spark, medium, folder):
-    metrics = frame(selection.cross_validate(spark, medium, folder)).set_index(["model", "fold"])
+def test_cross_validation_reports_the_scores_that_it_keeps(spark, tables, folder):
+    metrics = frame(selection.cross_validate(spark, tables, folder)).set_index(["model", "fold"])
     scores = frame(read_published(spark, f"{folder}/scores"))
     assert len(metrics) == 20 and metrics.roc_auc.groupby("model").mean().min() > 0.58
     assert scores.groupby("student_id").fold.nunique().max() == 1

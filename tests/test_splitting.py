@@ -65,34 +65,34 @@ def test_stratifying_needs_a_binary_label(spark):
         splitting.split_exact(spark.range(3), stratify_by="id", key=["id"])
 
 
-def test_exact_split_of_repeated_passengers(spark, medium):
-    split = frame(queries.split_exact(spark, medium), "passengerid")
-    assert split.passengerid.tolist() == sorted(stored(medium, "passengers").passengerid)
+def test_exact_split_of_repeated_passengers(spark, tables):
+    split = frame(queries.split_exact(spark, tables), "passengerid")
+    assert split.passengerid.tolist() == sorted(stored(tables, "passengers").passengerid)
     assert split.is_test.sum() == math.ceil(len(split) / 5)
     assert_a_fifth_everywhere(split.is_test)
 
 
-def test_stratified_split_of_patients(spark, medium):
-    split = frame(queries.split_stratified(spark, medium), "id_patient_care_situation")
+def test_stratified_split_of_patients(spark, tables):
+    split = frame(queries.split_stratified(spark, tables), "id_patient_care_situation")
     held_out = split[split.is_test]
-    assert len(split) == stored(medium, "patients").survived_1_year.isin([0, 1]).sum()
+    assert len(split) == stored(tables, "patients").survived_1_year.isin([0, 1]).sum()
     assert len(held_out) == math.ceil(len(split) / 5)
     assert abs(held_out.label.sum() - split.label.mean() * len(held_out)) <= 0.5
     assert_a_fifth_everywhere(split.is_test)
 
 
-def test_weighted_split_of_patients(spark, medium):
-    split = frame(queries.split_weighted(spark, medium), "id_patient_care_situation")
-    assert len(split) == len(stored(medium, "patients"))
+def test_weighted_split_of_patients(spark, tables):
+    split = frame(queries.split_weighted(spark, tables), "id_patient_care_situation")
+    assert len(split) == len(stored(tables, "patients"))
     assert abs(split.is_test.sum() - len(split) / 5) <= 2 * math.sqrt(len(split))
     assert_a_fifth_everywhere(split.is_test)
 
 
-def test_student_folds_are_even_and_shuffled(spark, medium):
-    folds = frame(queries.stratified_kfold(spark, medium), "label", "student_id")
+def test_student_folds_are_even_and_shuffled(spark, tables):
+    folds = frame(queries.stratified_kfold(spark, tables), "label", "student_id")
     dealt = zip(folds.label, np.arange(len(folds)) % 5)
     assert Counter(zip(folds.label, folds.fold)) == Counter(dealt)
-    assert (folds.fold.diff() == 0).mean() == pytest.approx(0.2, abs=0.03)
+    assert (folds.fold.diff() == 0).mean() == pytest.approx(0.2, abs=2 / math.sqrt(len(folds)))
 
 
 def test_writing_the_folds_again_gives_the_same_rows(spark, small, tmp_path):

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from twofold.models.blocks import Block
 from twofold.models.matrix import Matrix
+from twofold.models.shards import Block
 from twofold.models.training import TrainingSet
 from twofold.operators.encoding import Layout
 

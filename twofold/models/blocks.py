@@ -1,10 +1,10 @@
-"""Training rows as cached NumPy blocks, and the passes that iterative models make over them.
+"""Cached blocks of training rows, and the passes that iterative models make over them.
 
-Training takes hundreds of short jobs over the same rows. They are the only data kept in an
-RDD, because planning a query and converting its rows anew would cost more than such a job.
+Training takes hundreds of short jobs over the same rows. They are the only data kept in an RDD,
+because planning a query and converting its rows anew would cost more than such a job.
 
-A row's shard follows from its draw, the number of shards from the size of the table, and results
-are combined in shard order. So a model is the same to the last bit on any cluster.
+Results are combined in shard order, so a model depends neither on how its input was partitioned nor
+on the size of the cluster.
 """
 
 from __future__ import annotations
@@ -16,24 +16,14 @@ import math
 import pickle
 from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from twofold.models.matrix import Matrix, matrices_by_fit
-from twofold.operators.encoding import CODES, NUMBERS, Layout
-from twofold.operators.fits import FIT
-from twofold.operators.splitting import DRAW
+from twofold.models.shards import Sharding
 from twofold.runtime.storage import discard_checkpoint, shared_folder
-from twofold.runtime.tasks import ship_package
 
-MAX_SHARD_CELLS = 2**22
-ROWS_WORTH_A_TASK = 2500
-FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 8
 MAX_CLOSURE_BYTES = 2**17
 
@@ -47,21 +37,6 @@ SolverKey = tuple[int, Hashable]
 _FILLER = ((None, None), bytes(2**16))
 
 
-@dataclass(frozen=True)
-class Block:
-    """The rows of one fit in one shard, in the order of their draws."""
-
-    shard: int
-    matrix: Matrix
-    labels: np.ndarray
-
-
-def shard_count(n_rows: int, n_columns: int) -> int:
-    """Enough shards to bound their size, and more while that outweighs the cost of a task."""
-    worthwhile = math.ceil(math.sqrt(n_rows / ROWS_WORTH_A_TASK))
-    return max(2, worthwhile, math.ceil(n_rows * n_columns / MAX_SHARD_CELLS))
-
-
 def add(left: Any, right: Any) -> Any:
     """Sum two equally nested collections of numbers and arrays."""
     if isinstance(left, dict):
@@ -77,29 +52,12 @@ class Blocks:
     Each method calls ``kernel(value, arguments[fit])`` in tasks and skips the other fits.
     """
 
-    def __init__(self, spark: SparkSession, values: RDD, n_shards: int):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, values: RDD, sharding: Sharding):
+        self._spark, self.sharding = spark, sharding
         self._values = _cached(values)
         self._superseded: list[RDD] = []
         self._checkpoints: list[RDD] = []
         self._n_updates = 0
-        self.n_shards = n_shards
-
-    @classmethod
-    def pack(cls, sharded: DataFrame, n_shards: int, layouts: Mapping[int, Layout]) -> Blocks:
-        """Turn encoded rows with ``label``, one partition per shard, into a ``Block`` per fit."""
-        spark = sharded.sparkSession
-        ship_package(spark)
-        shared_folder(spark)
-        blocks = (
-            sharded.select(FIT, DRAW, NUMBERS, CODES, "label")
-            .mapInArrow(lambda batches: _pack(batches, layouts), "block BINARY")
-            .rdd.mapPartitionsWithIndex(_unpack)
-        )
-        n_tasks = min(spark.sparkContext.defaultParallelism, n_shards * len(layouts))
-        if n_tasks > n_shards:
-            blocks = blocks.partitionBy(n_tasks, lambda key: key[0] * n_shards + key[1])
-        return cls(spark, blocks, n_shards)
 
     def __enter__(self) -> Blocks:
         return self
@@ -114,7 +72,7 @@ class Blocks:
 
     def map(self, kernel: Kernel, arguments: Mapping[int, Any]) -> Blocks:
         """A cached copy with new values."""
-        return Blocks(self._spark, self._apply(kernel, _pickled(arguments)), self.n_shards)
+        return Blocks(self._spark, self._apply(kernel, _pickled(arguments)), self.sharding)
 
     def update(self, kernel: Kernel, arguments: Mapping[int, Any]) -> None:
         """Replace the values, now and then cutting the lineage with a reliable checkpoint."""
@@ -122,6 +80,7 @@ class Blocks:
         self._values = _cached(self._apply(kernel, _pickled(arguments)))
         self._n_updates += 1
         if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            shared_folder(self._spark)
             self._values.checkpoint()
             self._checkpoints.append(self._values)
 
@@ -143,20 +102,17 @@ class Blocks:
         self, kernel: Kernel, arguments: Mapping[int, Any], combine: Kernel = add
     ) -> dict[int, Any]:
         """One pass: each fit's results, combined in a tree so that no node takes in many."""
+        n_parts, fan_in = self.sharding.n_shards, self.sharding.fan_in
+        join_neighbours = functools.partial(_combine_neighbours, combine, fan_in)
         with self.results(kernel, arguments) as parts:
-            n_parts = self.n_shards
-            while n_parts > FAN_IN:
-                n_parts = math.ceil(n_parts / FAN_IN)
-                parts = (
-                    parts.map(lambda part: ((part[0][0], part[0][1] // FAN_IN), part))
-                    .groupByKey(n_parts)
-                    .mapValues(functools.partial(_combine_in_order, combine))
-                )
+            are_together = self.sharding.shards_per_task == fan_in
+            while n_parts > fan_in:
+                n_parts = math.ceil(n_parts / fan_in)
+                if not are_together:
+                    parts = parts.partitionBy(n_parts, lambda key: key[1] // fan_in)
+                parts, are_together = parts.mapPartitions(join_neighbours), False
             last = parts.collect()
-        return {
-            fit: _combine_in_order(combine, (part for part in last if part[0][0] == fit))
-            for fit in arguments
-        }
+        return {fit: value for (fit, _), value in join_neighbours(last)}
 
     def solve(self, kernel: Kernel, solvers: Mapping[SolverKey, Solver]) -> dict[SolverKey, Any]:
         """Run solvers, each known by its fit and a name, in shared passes, and give their results.
@@ -219,24 +175,8 @@ def _settle_worker() -> None:
     gc.freeze()
 
 
-def _combine_in_order(combine: Kernel, parts: Iterable[tuple[Any, Any]]) -> Any:
+def _combine_neighbours(combine: Kernel, fan_in: int, parts: Iterable) -> Iterator:
+    """Of values by ``(fit, number)``, combine every ``fan_in`` numbers in their order."""
     ordered = sorted(parts, key=lambda part: part[0])
-    return functools.reduce(combine, (value for _, value in ordered))
-
-
-def _pack(
-    batches: Iterable[pa.RecordBatch], layouts: Mapping[int, Layout]
-) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    shard = pa.Table.from_batches(batches).sort_by(DRAW)
-    labels = np.asarray(shard["label"], np.int8)
-    for fit, rows, matrix in matrices_by_fit(shard[FIT], shard[NUMBERS], shard[CODES], layouts):
-        yield pa.record_batch({"block": [pickle.dumps((fit, matrix, labels[rows]))]})
-
-
-def _unpack(shard: int, rows: Iterable) -> Iterator[tuple[tuple[int, int], Block]]:
-    for row in rows:
-        fit, matrix, labels = pickle.loads(row.block)
-        yield (fit, shard), Block(shard, matrix, labels)
+    for key, run in itertools.groupby(ordered, lambda part: (part[0][0], part[0][1] // fan_in)):
+        yield key, functools.reduce(combine, (value for _, value in run))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from twofold.models.additive import Terms, additive_score
 from twofold.models.base import Learner, Scorer
-from twofold.models.blocks import Block, Solver, add
+from twofold.models.blocks import Solver, add
 from twofold.models.descent import Minimum, Slope, minimize
 from twofold.models.matrix import sigmoid
+from twofold.models.shards import Block
 from twofold.models.training import TrainingSet
 from twofold.operators.encoding import Layout, with_vector
 from twofold.runtime.tasks import concurrently

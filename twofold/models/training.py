@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from twofold.functions.sql import quote, quoted
 from twofold.functions.values import is_binary
-from twofold.models.blocks import Blocks, shard_count
+from twofold.models.blocks import Blocks
+from twofold.models.shards import Sharding
 from twofold.operators.encoding import CODES, NUMBERS, Encoder, Encoding, standard_encoder
 from twofold.operators.fits import FIT, FULL_FIT, left_out_rows, seen_rows
 from twofold.operators.roles import Roles
@@ -104,14 +105,21 @@ class TrainingSet:
 
     @property
     def blocks(self) -> Blocks:
-        """The seen rows as cached blocks. Each row is shuffled once, however many fits use it."""
-        whole = self._whole
+        """The seen rows as cached blocks, packed when first asked for."""
         with self._packing:
-            if whole._blocks is None:
-                n_shards = shard_count(self.n_rows(FULL_FIT), len(self.roles.features))
-                sharded = seen_rows(self.rows.repartition(n_shards, DRAW), whole.fits)
-                whole._blocks = Blocks.pack(whole._encode(sharded), n_shards, whole.layouts)
-        return whole._blocks
+            if self._whole._blocks is None:
+                self._whole._blocks = self._whole._pack()
+        return self._whole._blocks
+
+    def _pack(self) -> Blocks:
+        n_cores = self.spark.sparkContext.defaultParallelism
+        sharding = Sharding.of(self.n_rows(FULL_FIT), len(self.roles.features), n_cores)
+        if self.encoding.categories.entries is None:
+            # Encoding is a projection, so a row is shuffled once however many fits use it.
+            arranged = self._encode(seen_rows(sharding.arrange(self.rows), self.fits))
+        else:
+            arranged = sharding.arrange(self.seen())
+        return Blocks(self.spark, sharding.pack(arranged, self.layouts), sharding)
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         label = f"CAST({quote(self.roles.label)} AS INT) AS label"
