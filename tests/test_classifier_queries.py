@@ -95,6 +95,13 @@ def test_penalized_logistic_regression(spark, tables, patients, folder):
     assert read_published(spark, f"{folder}/convergence").first().converged
 
 
+def test_the_named_weights_give_the_optimal_probabilities(spark, tables, patients):
+    weights = frame(classifiers.logistic_weights(spark, tables)).set_index("feature").weight
+    cells, intercept = standard_matrix(patients, patients, PATIENTS), weights.pop("intercept")
+    expected = logistic_probabilities(cells, patients.survived_1_year.to_numpy(), cells, penalty=1)
+    np.testing.assert_allclose(1 / (1 + np.exp(-cells @ weights - intercept)), expected, atol=1e-9)
+
+
 def test_plain_logistic_regression(spark, tables, patients):
     numbers = patients[list(PATIENTS.numeric)]
     indicators = [

@@ -113,6 +113,14 @@ def test_cross_validation_reports_the_scores_that_it_keeps(spark, tables, folder
         assert tuple(metrics.loc[key, ["n_rows", "accuracy", "roc_auc"]]) == pytest.approx(expected)
 
 
+def test_the_depth_that_validates_best_is_refitted(spark, odd, folder):
+    result = selection.best_model_refit(spark, odd, folder).first()
+    ranking = frame(read_published(spark, f"{folder}/ranking"), "candidate")
+    assert result.mean_auc == ranking.mean_auc.max()
+    assert f"max_depth={result.depth}," in ranking.settings[ranking.mean_auc.idxmax()]
+    assert result.tp + result.fp + result.tn + result.fn == 30 and result.accuracy > 0.7
+
+
 @pytest.mark.slow
 def test_compare_models(spark, medium):
     compared = frame(selection.compare_models(spark, medium), "position")

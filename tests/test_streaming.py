@@ -108,6 +108,13 @@ def test_a_batch_that_fails_after_writing_counts_once(spark, tmp_path, folder, m
     assert (flat[4], void, x) == (0, ("void", 0, 3, None, None), ("x", 2, 1, 3.0, 2.0))
 
 
+def test_every_feature_is_listed_before_any_row_has_arrived(spark, small, tmp_path):
+    empty = spark.read.parquet(f"{small}/admissions.parquet").limit(0)
+    empty.write.parquet(f"{tmp_path}/admissions.parquet")
+    moments = streams.stream_feature_moments(spark, str(tmp_path))
+    assert rows(moments.drop("feature")) == [(0, 0, None, None)] * 11
+
+
 def test_a_played_back_table_takes_several_batches_and_is_not_read_again(spark, small, tmp_path):
     first = rows(streams.stream_feature_moments(spark, small, str(tmp_path)))
     assert rows(streams.stream_feature_moments(spark, small, str(tmp_path))) == first

@@ -9,7 +9,7 @@ from twofold.datasets import ADMISSION_ORDER, PATIENT_CSV, PATIENT_FIELDS, PATIE
 from twofold.functions.values import is_binary
 from twofold.queries.common import fit_survival_model, output_folder
 from twofold.sources.csv import FILE, KEPT, REJECTED, STATUS, CsvExports
-from twofold.sources.tables import publish_stage, table_path
+from twofold.sources.tables import publish_stage, small_table, table_path
 from twofold.streaming import jobs
 from twofold.streaming.feeds import replay
 from twofold.streaming.sinks import catch_up
@@ -59,4 +59,6 @@ def stream_feature_moments(
     """The running mean and deviation of each numeric feature in a stream of admissions."""
     folder = output_folder(spark, out_dir, "feature_moments")
     admissions = replay(spark, table_path(sf_dir, "admissions"), folder)
-    return catch_up(jobs.feature_moments(admissions, PATIENTS.numeric, folder))
+    moments = catch_up(jobs.feature_moments(admissions, PATIENTS.numeric, folder))
+    features = small_table(spark, zip(PATIENTS.numeric), "feature STRING")
+    return features.join(moments, "feature", "left").fillna(0, ["n_values", "n_missing"])
