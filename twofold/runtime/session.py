@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Deletes a checkpoint's files once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs many short Python tasks, and each can wait 40 ms for a TCP acknowledgement.
     "spark.python.unix.domain.socket.enabled": "true",
     # Removing duplicates without a time limit needs more state than fits on the heap.

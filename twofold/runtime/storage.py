@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 
@@ -35,6 +36,28 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+class Scratch:
+    """A job's intermediate tables, kept in a new shared folder until its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        files, location = _locate(self._spark, self._folder)
+        files.delete(location, True)
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Compute ``table`` once as Parquet, which survives the loss of any executor."""
+        path = f"{self._folder}/{next(self._numbers)}"
+        table.write.parquet(path)
+        return self._spark.read.schema(table.schema).parquet(path)
+
+
 def discard_checkpoint(spark: SparkSession, values: RDD) -> None:
     """Delete the files that checkpointing ``values`` wrote, once nothing depends on them."""
     if values.isCheckpointed():
