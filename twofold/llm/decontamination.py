@@ -93,8 +93,7 @@ class Patterns:
         """The first word and the pattern of every occurrence within one of the texts."""
         found = [np.empty((2, 0), np.int64), *(table.candidates(text) for table in self.tables)]
         places, patterns = np.concatenate(found, axis=1)
-        text_ends = text.bounds[np.searchsorted(text.bounds, places, side="right")]
-        inside = places + self.widths[patterns] <= text_ends
+        inside = places + self.widths[patterns] <= text.bounds[text.rows_of(places) + 1]
         places, patterns = places[inside], patterns[inside]
         same = same_phrases(text, places, self.words, self.firsts[patterns], self.widths[patterns])
         return places[same], patterns[same]
@@ -163,7 +162,7 @@ def _search_texts(chunk: pa.RecordBatch, patterns: Broadcast) -> Columns:
     places, found = known.occurrences(text)
     n_items = known.item_bounds[found + 1] - known.item_bounds[found]
     items, each = known.items[ranges(known.item_bounds[found], n_items)], owners(n_items)
-    rows = np.searchsorted(text.bounds, places, side="right")[each] - 1
+    rows = text.rows_of(places)[each]
     starts = places[each] - text.bounds[rows]
     keys, starts, ends = merge_spans(rows << 32 | items, starts, starts + known.widths[found[each]])
     item_ids = known.item_ids.take(keys & 0xFFFFFFFF)

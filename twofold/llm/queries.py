@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.llm.decontamination import find_contamination
+from twofold.llm.extraction import BlockLabeller
 from twofold.llm.jaccard import near_duplicates
+from twofold.llm.language_model import score_documents
+from twofold.llm.licenses import LicenseScanner
 from twofold.llm.line_rules import LineRules
+from twofold.llm.packing import GeneticPacker, cut_pieces
+from twofold.llm.quality import QuadraticDiscriminant, text_statistics, with_labels
 from twofold.llm.substrings import remove_repeats
+from twofold.runtime.storage import checkpoint
 from twofold.sources.tables import load_table
 
+QUALITY_THRESHOLD = 0.3
+
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component among those that share 85% of their 4-word shingles."""
@@ -44,7 +52,59 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's measures, and whether it is worth keeping without its source's boilerplate."""
+    """Each document's measures, and whether it is worth keeping once boilerplate is removed."""
     verdicts = LineRules().judge(load_table(spark, sf_dir, "documents"))
     n_lines = F.size("removed_lines").cast("long")
     return verdicts.withColumn("n_removed_lines", n_lines).drop("removed_lines")
+
+
+def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every page, by a block labeller that is trained on a sample of the pages."""
+    pages = load_table(spark, sf_dir, "pages")
+    texts = BlockLabeller().fit(pages).transform(pages)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept_blocks")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likelihood under models that learn from six sevenths of the documents."""
+    return score_documents(load_table(spark, sf_dir, "documents"), held_out=_remainder(7) == 2)
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names or quotes. The score is its best containment."""
+
+    def listed(labels: Column | str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    scanned = LicenseScanner().scan(load_table(spark, sf_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").alias("first_word"),
+        F.array_max("places.start").alias("last_word"),
+        listed("places.label").alias("base_labels"),
+        listed(F.concat("places.label", "matches.label")).alias("labels"),
+        F.greatest(F.array_max("matches.containment"), F.sign(F.size("places"))).alias("score"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being good, learnt from four fifths of the labelled documents."""
+    statistics = checkpoint(text_statistics(load_table(spark, sf_dir, "documents")))
+    held_out = _remainder(5) == 0
+    training = with_labels(statistics, load_table(spark, sf_dir, "labels").where(~held_out))
+    scores = QuadraticDiscriminant().fit(training).transform(statistics)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    pieces = cut_pieces(load_table(spark, sf_dir, "documents"))
+    return GeneticPacker().place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _remainder(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts

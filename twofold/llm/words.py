@@ -95,8 +95,12 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends)
 
+    def rows_of(self, places: np.ndarray) -> np.ndarray:
+        """The texts that a few words belong to."""
+        return np.searchsorted(self.bounds, places, side="right") - 1
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every ``width`` consecutive words of one text, and how many per text."""
+        """The first of every ``width`` consecutive words of one text, and how many per text."""
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], counts), counts
 
