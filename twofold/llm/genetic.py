@@ -13,6 +13,7 @@ _LOOSE = -1
 _BIN_BITS = 32
 _MOST_INJECTED = 12
 _MOST_DISSOLVED = 6
+_MOST_EXCHANGES = 3
 
 
 class Island:
@@ -40,7 +41,8 @@ class Island:
                 break
             contests = self.random.integers(len(ranked), size=(2, 2))
             mother, father = (ranked[winner][1] for winner in contests.min(axis=1))
-            child = self.best_fit(self.mutate(self.cross(mother, father)), self.lengths)
+            child = self.exchange(self.mutate(self.cross(mother, father)))
+            child = self.best_fit(child, self.lengths)
             cost = self.cost(child)
             if all(cost != known for known, _ in ranked):
                 insort(ranked, (cost, child))
@@ -68,6 +70,23 @@ class Island:
         count = self.random.integers(1, _MOST_DISSOLVED + 1)
         return np.where(np.isin(packing, np.argsort(-urge)[:count]), _LOOSE, packing)
 
+    def exchange(self, packing: np.ndarray) -> np.ndarray:
+        """Let loose items oust smaller ones, which fills bins and leaves easier items to place."""
+        packing, rooms = packing.copy(), np.append(self.capacity - self.loads(packing), 0)
+        seats = np.flatnonzero(rooms[packing] > 0)
+        bins, sizes = packing[seats], self.lengths[seats]
+        for item in self.random.permutation(np.flatnonzero(packing == _LOOSE)):
+            for _ in range(_MOST_EXCHANGES):
+                gains = self.lengths[item] - sizes
+                gains *= gains <= rooms[bins]
+                if gains.max(initial=0) == 0:
+                    break
+                seat = gains.argmax()
+                rooms[bins[seat]] -= gains[seat]
+                packing[item], packing[seats[seat]] = bins[seat], _LOOSE
+                sizes[seat], seats[seat], item = self.lengths[item], item, seats[seat]
+        return packing
+
     def best_fit(self, packing: np.ndarray, priorities: np.ndarray) -> np.ndarray:
         """Put each loose item, highest priority first, into the fullest bin that has room."""
         loose, loads = np.flatnonzero(packing == _LOOSE), self.loads(packing)
