@@ -115,6 +115,14 @@ def _locate_super_kmers(
     keys = order.keys(words.grams(width))
     minimisers, rows = _sliding_minimum(keys, window - width + 1)[firsts], owners(counts)
     heads, lengths = runs(minimisers, rows)
+
+    # A run that holds its minimiser twice may repeat itself. Cut in two, it is not alone.
+    n_grams = lengths + window - width
+    is_minimiser = keys[ranges(firsts[heads], n_grams)] == np.repeat(minimisers[heads], n_grams)
+    periodic = (sums(is_minimiser, bounds_of(n_grams)) > 1) & (lengths > 1)
+    heads = np.sort(np.append(heads, heads[periodic] + 1))
+    lengths = np.diff(heads, append=len(firsts))
+
     starts = firsts[heads] - words.bounds[rows[heads]]
     return {
         "minimiser": minimisers[heads],
