@@ -49,9 +49,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _GroupedJoin.prepare(docs, width, threshold, scratch)
-        first = connect(join.verified(join.central_candidates()), scratch)
-        members = _follow(join.members.withColumn("component_id", F.col("doc_id")), first)
-        second = connect(join.verified(join.open_candidates(scratch.store(members))), scratch)
+        centred = scratch.store(join.centred_entries())
+        first = connect(join.verified(join.central_candidates(centred)), scratch)
+        members = join.members.withColumn("component_id", F.col("doc_id"))
+        members = scratch.store(_follow(members, first))
+        unsettled = join.unsettled_entries(centred, members)
+        second = connect(join.verified(join.open_candidates(unsettled, members)), scratch)
         rows = join.copies.withColumn("component_id", F.col("copy_of"))
         rows = _follow(_follow(rows, first), second)
         return checkpoint(rows.select("doc_id", "n_shingles", "copy_of", "component_id"))
@@ -66,7 +69,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     with Scratch(docs.sparkSession) as scratch:
         join = _GroupedJoin.prepare(docs, width, threshold, scratch)
         apart = join.members.withColumn("component_id", F.col("doc_id"))
-        return checkpoint(join.verified(join.open_candidates(apart)))
+        return checkpoint(join.verified(join.open_candidates(join.entries, apart)))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -131,9 +134,9 @@ class _GroupedJoin:
     """The stored tables of one join. A group is named by its smallest document.
 
     ``copies`` has every document. ``members`` has one document per distinct set, for the groups
-    that may have a link, and ``texts`` their texts. ``entries`` is the inverted index: for each
-    shingle and group, the sets' ``size``, the ``length`` of the prefix, and how much of the prefix
-    is left from this shingle on (``rest``) once it is ordered by frequency.
+    that may have a link. ``entries`` is the inverted index: for each shingle and group, the sets'
+    ``size``, the ``length`` of the prefix, and how much of the prefix is left from this shingle on
+    (``rest``) once it is ordered by frequency.
     """
 
     shingling: _Shingling
@@ -141,7 +144,7 @@ class _GroupedJoin:
     copies: DataFrame
     members: DataFrame
     entries: DataFrame
-    texts: DataFrame
+    docs: DataFrame
 
     @classmethod
     def prepare(cls, docs: DataFrame, width: int, threshold: float, scratch: Scratch):
@@ -164,7 +167,6 @@ class _GroupedJoin:
         members = scratch.store(
             sets.join(entries.select("group").distinct(), "group").select("doc_id", "group")
         )
-        texts = scratch.store(filter_by_id(docs, members, "semi"))
 
         named = sets.select("set_key", F.col("doc_id").alias("copy_of"))
         copies = profiles.join(named, "set_key", "left").select(
@@ -172,33 +174,46 @@ class _GroupedJoin:
             F.col("size").alias("n_shingles"),
             F.coalesce("copy_of", "doc_id").alias("copy_of"),
         )
-        return cls(shingling, scratch, copies, members, entries, texts)
+        return cls(shingling, scratch, copies, members, entries, docs)
 
-    def central_candidates(self) -> DataFrame:
-        """Members against their leader, and groups against the centre of each of their shingles.
+    def centred_entries(self) -> DataFrame:
+        """The entries with their shingle's ``centre``, and whether they ``may_link`` with it.
 
         The centre is the group with the fewest rarer shingles: among near copies, the least edited.
         """
         rarer = F.col("length") - F.col("rest")
         centre = F.min_by(F.struct("group", "size", "length", "rest"), F.struct(rarer, "group"))
         centres = self.entries.groupBy("shingle").agg(centre.alias("y"))
-        across = (
-            self.entries.select("shingle", F.struct("*").alias("x"))
-            .join(centres, "shingle")
-            .where(self._may_link())
-            .select("x.group", "y.group")
-        )
+        pairs = self.entries.select("shingle", F.struct("*").alias("x")).join(centres, "shingle")
+        may_link = self._may_link().alias("may_link")
+        return pairs.select("x.*", F.col("y.group").alias("centre"), may_link)
+
+    def central_candidates(self, centred: DataFrame) -> DataFrame:
+        """Members against their leader, and groups against the centres of their shingles."""
+        across = centred.where("may_link").select("group", "centre")
         pairs = across.toDF("a", "b").union(self.members).where("a != b")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         return pairs.distinct().withColumns({"doc_a": F.col("a"), "doc_b": F.col("b")})
 
-    def open_candidates(self, members: DataFrame) -> DataFrame:
+    def unsettled_entries(self, centred: DataFrame, members: DataFrame) -> DataFrame:
+        """The entries around those centres that still have several components around them."""
+        around = centred.select("centre", "group").distinct()
+        unsettled = (
+            around.join(members.select("group", "component_id").distinct(), "group")
+            .groupBy("centre")
+            .agg((F.min("component_id") < F.max("component_id")).alias("several"))
+            .where("several")
+        )
+        entries = filter_by_id(centred, self.scratch.store(unsettled), "semi", "centre")
+        return entries.drop("centre", "may_link")
+
+    def open_candidates(self, entries: DataFrame, members: DataFrame) -> DataFrame:
         """All candidate pairs of members whose components ``a < b`` differ.
 
         Under each shingle, the largest component only waits to be matched by the others. Its own
         pairs are never formed, and a shingle within one component costs nothing.
         """
-        parts = self.entries.join(members.select("group", "component_id").distinct(), "group")
+        parts = entries.join(members.select("group", "component_id").distinct(), "group")
         per_component = parts.groupBy("shingle", "component_id").agg(
             F.count("*").alias("n"),
             F.min("size").alias("smallest"),
@@ -233,9 +248,11 @@ class _GroupedJoin:
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """``a, b, similarity`` of the candidates whose ``doc_a`` and ``doc_b`` link."""
+        candidates = self.scratch.store(candidates.select("a", "b", "doc_a", "doc_b"))
+        needed = candidates.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
+        texts = filter_by_id(self.docs, needed, "semi")
         for end in "ba":
-            texts = self.texts.toDF(f"doc_{end}", f"text_{end}")
-            candidates = candidates.join(texts, f"doc_{end}")
+            candidates = candidates.join(texts.toDF(f"doc_{end}", f"text_{end}"), f"doc_{end}")
         pairs = candidates.select("a", "b", "text_a", "text_b")
         links = "a long, b long, similarity double"
         return map_texts(pairs, self.shingling.verify, links, text="text_a")

@@ -83,13 +83,14 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
-def filter_by_id(docs: DataFrame, stored_ids: DataFrame, how: str) -> DataFrame:
-    """A ``semi`` or ``anti`` join on ``doc_id``. Texts stay in place if the ids are few enough."""
-    ids = stored_ids.select("doc_id")
+def filter_by_id(
+    table: DataFrame, stored_ids: DataFrame, how: str, key: str = "doc_id"
+) -> DataFrame:
+    """A ``semi`` or ``anti`` join on a whole number. Rows stay in place if the ids are few."""
+    ids = stored_ids.select(key)
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(ids, "doc_id", how).select("row.*")
+    return table.select(key, F.struct("*").alias("row")).join(ids, key, how).select("row.*")
 
 
 def replace_text(rows: DataFrame, text: Column) -> DataFrame:
