@@ -17,6 +17,7 @@ from twofold.runtime.tasks import ship_package
 
 CHUNK_BYTES = 1 << 19
 MAX_BROADCAST_IDS = 1_000_000
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -26,8 +27,15 @@ def map_batches(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
 ) -> DataFrame:
-    """Run ``work`` over each partition's Arrow batches and cast what it yields to ``schema``."""
-    ship_package(table.sparkSession)
+    """Run ``work`` over each partition's Arrow batches and cast what it yields to ``schema``.
+
+    Both sides hold a batch outside the executor's heap, so batches are made small unless the
+    session has chosen their size.
+    """
+    spark = table.sparkSession
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_fields = to_arrow_schema(fields)
 
