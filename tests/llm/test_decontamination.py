@@ -5,7 +5,16 @@ import random
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, awkward, by_id, column, documents, plain_words, prose, windows
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    awkward,
+    by_id,
+    column,
+    documents,
+    plain_words,
+    prose,
+    windows,
+)
 from twofold.llm import decontamination
 from twofold.llm.decontamination import Patterns, drop_contaminated, find_contamination
 from twofold.llm.words import LETTERS_AND_DIGITS, split_words

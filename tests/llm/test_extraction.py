@@ -21,12 +21,14 @@ ARTICLE = [
 ]
 BODY = "<h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p>".format(*ARTICLE)
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Start", "Sport", "Weather"))
-REMARK = "<p>I have lived here for forty years, and it has never been as bad as it was this week.</p>"
+REMARK = "<p>I have lived here for forty years, and it has never been as bad as this week.</p>"
 LAYOUTS = [
     f"<header><h1>Valley Post</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{BODY}"
-    f'</article><section id="comments"><h3>Comments</h3><article>{REMARK}</article></section></main>'
-    f"<aside>{REMARK}</aside><form><label>Mail</label><button>Go</button></form><footer>Imprint",
-    f'<div class="cookie-bar">This site stores cookies.</div><div id="topMenu"><ul>{LINKS}</ul></div>'
+    f'</article><section id="comments"><h3>Comments</h3><article>{REMARK}</article></section>'
+    f"</main><aside>{REMARK}</aside><form><label>Mail</label><button>Go</button></form>"
+    "<footer>Imprint",
+    '<div class="cookie-bar">This site stores cookies.</div>'
+    f'<div id="topMenu"><ul>{LINKS}</ul></div>'
     f'<div class="post">{BODY}<div class="ad-slot">Boots at half price, this week only.</div></div>'
     f'<div class="comment-list">{REMARK}{REMARK}</div><div id="footer">Valley Post</div>',
     f'<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{BODY}</div>'

@@ -21,8 +21,8 @@ WORDS = [b"a", b"abab", b"aaaab", "béz".encode()]
 def segmentations(text, pieces):
     if not text:
         return [[]]
-    fitting = [(number, piece) for number, piece in enumerate(pieces) if text.startswith(piece)]
-    return [[n, *rest] for n, piece in fitting for rest in segmentations(text[len(piece) :], pieces)]
+    rests = {n: text[len(piece) :] for n, piece in enumerate(pieces) if text.startswith(piece)}
+    return [[n, *path] for n, rest in rests.items() for path in segmentations(rest, pieces)]
 
 
 def test_the_recursions_sum_over_all_segmentations():

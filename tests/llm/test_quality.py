@@ -34,7 +34,8 @@ def test_a_reloaded_model_gives_the_posterior_of_the_shrunken_gaussians(spark, f
     scatters = [np.cov(own.T, bias=True) * len(own) + target for own in classes]
     densities = []
     for own, scatter in zip(classes, scatters):
-        covariance = 0.7 * (0.8 * scatter / (len(own) + 1) + 0.2 * sum(scatters) / 302) + 0.3 * target
+        blended = 0.8 * scatter / (len(own) + 1) + 0.2 * sum(scatters) / 302
+        covariance = 0.7 * blended + 0.3 * target
         gaps = values - own.mean(axis=0)
         distances = (gaps @ np.linalg.inv(covariance) * gaps).sum(axis=1)
         densities.append((len(own) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5)

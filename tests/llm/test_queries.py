@@ -68,7 +68,7 @@ def test_substring_digests(spark, small, texts):
 def test_the_main_text_is_the_marked_article(spark, medium):
     for page in frame(queries.main_text(spark, medium)).merge(stored(medium, "pages")).itertuples():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
-        parts = (html.unescape(re.sub("<[^>]*>", "", part)).split() for part in article.split("<p>"))
+        parts = (html.unescape(re.sub("<[^>]*>", "", own)).split() for own in article.split("<p>"))
         assert page.text == "\n\n".join(" ".join(part) for part in parts if part)
         assert page.n_chars == len(page.text)
 

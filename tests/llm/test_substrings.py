@@ -29,11 +29,13 @@ def borrowing_texts():
     texts = []
     for _ in range(150):
         passage = chance.choice(passages)[chance.choice([0, 0, 1, 7]) :]
-        parts = [prose(chance, chance.choice([0, 3, 30])), *passage, prose(chance, chance.randrange(9))]
+        lead_in = prose(chance, chance.choice([0, 3, 30]))
+        parts = [lead_in, *passage, prose(chance, chance.randrange(9))]
         texts.append(chance.choice([" ", "\n", " \t"]).join(parts * chance.choice([1, 1, 1, 2])))
     texts += [" ".join(chance.choices("01", k=3000)), prose(chance, 60_000) * 2]
     for period in range(1, 23):
-        texts += [" ".join((prose(chance, period).split() * 50)[: period + n]) for n in (19, 20, 27)]
+        for n_repeated in (19, 20, 27):
+            texts.append(" ".join((prose(chance, period).split() * 50)[: period + n_repeated]))
     texts += [*ODD_TEXTS, *ODD_TEXTS, *[texts[0]] * 80, texts[1].upper()]
     chance.shuffle(texts)
     return texts

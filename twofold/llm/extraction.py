@@ -40,10 +40,10 @@ LabelledPage = tuple[list[Block], list[bool]]
 class BlockLabeller(Stage):
     """Learns which blocks are a page's article from a table with the column ``html``.
 
-    Training reads a bounded sample: at most ``sample_pages`` pages of at most ``sample_page_bytes``,
-    chosen by a hash of their content. Those that mark one ``<article>`` label themselves. Their text
-    is also set into ``layouts`` random layouts, many without telling markup. ``steps`` updates then
-    train a network with ``width`` units per direction.
+    Training reads a bounded sample: at most ``sample_pages`` pages of up to ``sample_page_bytes``,
+    chosen by a hash of their content. Those that mark an ``<article>`` label themselves. Their
+    text is also set into ``layouts`` random layouts, many without telling markup. ``steps`` updates
+    then train a network with ``width`` units per direction. An empty table still gives a model.
     """
 
     sample_pages: int = 200

@@ -22,7 +22,7 @@ PHRASES = {
     "advert": "Advertisement|Sponsored|Buy now and save 20%!|Limited offer, click here",
     "form": "Subscribe to our newsletter|Your email address|Search|Submit|Sign up",
     "social": "Share this|Follow us|Tags:|Print|Posted in",
-    "comment": "Comments|3 comments|Leave a reply|Reply|says:|wrote:|2 days ago|Great post, thanks!",
+    "comment": "Comments|3 comments|Leave a reply|Reply|says:|wrote:|2 days ago|Great post!",
     "hidden": "Loading|Close",
 }
 
@@ -80,7 +80,7 @@ class Typesetter:
 
     def _prose(self, leaf: str) -> str:
         paragraph = self._leaf(leaf, self._main(1, self._random.choice([8, 40, 90, 90, 300])))
-        match self._random.choice(["plain"] * 10 + ["heading", "heading", "list", "quote", "table"]):
+        match self._random.choice(["plain"] * 10 + ["heading"] * 2 + ["list", "quote", "table"]):
             case "heading":
                 return self._leaf(f"h{self._random.randint(2, 6)}", self._main(1, 9)) + paragraph
             case "list":

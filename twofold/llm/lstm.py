@@ -120,7 +120,7 @@ class Adam:
 
     def __init__(self, weights: Weights, decay: float):
         self.weights, self._decay, self._steps = weights, decay, 0
-        self._moments = {name: np.zeros((2, *own.shape), own.dtype) for name, own in weights.items()}
+        self._moments = {name: np.zeros_like([own, own]) for name, own in weights.items()}
 
     def step(self, gradients: Weights, rate: float) -> None:
         self._steps += 1

@@ -123,7 +123,7 @@ class FittedDiscriminant(FittedStage):
         whitening = np.linalg.inv(factor)
         squares = []
         for place, (row, shift) in enumerate(zip(whitening, whitening @ self.means[label])):
-            terms = (f"{weight:.17e} * statistics[{j}]" for j, weight in enumerate(row[: place + 1]))
+            terms = (f"{row[j]:.17e} * statistics[{j}]" for j in range(place + 1))
             squares.append(f"pow({' + '.join(terms)} - ({shift:.17e}), 2)")
         constant = self.log_priors[label] - np.log(factor.diagonal()).sum()
         return float(constant) - F.expr(" + ".join(squares)) / 2

@@ -84,7 +84,7 @@ def recount(
 
 
 class TokenTree:
-    """A text and its sums. Node 1 is the root, and node ``i`` has the children ``2i`` and ``2i+1``."""
+    """A text and its sums. Node 1 is the root, and node i has the children 2i and 2i + 1."""
 
     def __init__(self, text: str, encode: Encode, leaf_chars: int, stored: bytes | None = None):
         self.text, self.n_reencoded_chars = text, 0
