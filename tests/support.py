@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 
 from twofold.operators.roles import Roles
+from twofold.runtime.storage import find, shared_folder
 
 
 def rows(table):
@@ -30,6 +31,12 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def checkpoint_files(spark):
+    """The folders of all checkpoints that exist just now."""
+    shared_folder(spark)
+    return set(find(spark, f"{spark.sparkContext.getCheckpointDir()}/rdd-*"))
+
+
 def assert_matches_sql(table, sql, folder):
     """The table has the columns, types and rows that DuckDB gives for the statement."""
     with duckdb.connect() as database:

@@ -5,12 +5,18 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BYTES_PER_CALL = 2**22
+_job_checkpoints: ContextVar[list[DataFrame]] = ContextVar("job_checkpoints")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which also becomes the home of checkpoints.
@@ -33,7 +39,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into shared storage, where it survives the loss of any executor."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    _job_checkpoints.get([]).append(stored)
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete the files behind a result of ``checkpoint``, once nothing depends on them."""
+    rows = stored._jdf.queryExecution().logical().rdd()
+    _delete(stored.sparkSession, rows.getCheckpointFile().get())
+
+
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Release the checkpoints made in this block when it ends, so publish its results first."""
+    made: list[DataFrame] = []
+    token = _job_checkpoints.set(made)
+    try:
+        yield
+    finally:
+        _job_checkpoints.reset(token)
+        for stored in made:
+            release(stored)
 
 
 class Scratch:
@@ -48,8 +75,7 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        files, location = _locate(self._spark, self._folder)
-        files.delete(location, True)
+        _delete(self._spark, self._folder)
 
     def store(self, table: DataFrame) -> DataFrame:
         """Compute ``table`` once as Parquet, which survives the loss of any executor."""
@@ -61,8 +87,7 @@ class Scratch:
 def discard_checkpoint(spark: SparkSession, values: RDD) -> None:
     """Delete the files that checkpointing ``values`` wrote, once nothing depends on them."""
     if values.isCheckpointed():
-        files, location = _locate(spark, values.getCheckpointFile())
-        files.delete(location, True)
+        _delete(spark, values.getCheckpointFile())
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -76,7 +101,8 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     files, location = _locate(spark, path)
     stream = files.create(location, False)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _BYTES_PER_CALL):
+            stream.write(content[start : start + _BYTES_PER_CALL])
     finally:
         stream.close()
     return files.makeQualified(location).toString()
@@ -87,11 +113,23 @@ def read_file(spark: SparkSession, path: str) -> bytes:
     files, location = _locate(spark, path)
     stream = files.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: bytes(stream.readNBytes(_BYTES_PER_CALL)), b""))
     finally:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is not in use."""
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def _delete(spark: SparkSession, own_path: str) -> None:
+    files, location = _locate(spark, own_path)
+    files.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

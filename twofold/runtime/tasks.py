@@ -8,7 +8,8 @@ import weakref
 import zipfile
 from collections import deque
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 from typing import Any
 
@@ -26,7 +27,7 @@ _shipping = threading.Lock()
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [_submit(pool, spark, action) for action in actions]
         return [future.result() for future in running]
 
 
@@ -45,7 +46,7 @@ def consume_meanwhile(spark: SparkSession, items: Iterable, consume: Callable[[l
         running = []
         for item in items:
             waiting.append(item)
-            running.append(pool.submit(inheritable_thread_target(spark)(drain)))
+            running.append(_submit(pool, spark, drain))
         for future in running:
             future.result()
 
@@ -71,3 +72,8 @@ def ship_package(spark: SparkSession) -> None:
         path = f"{new_folder(spark, package.name)}.zip"
         context.addPyFile(write_file(spark, path, archive.getvalue()))
         _shipped_to.add(context)
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Any]) -> Future:
+    """Run an action in another thread, with this one's Spark properties and context variables."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
