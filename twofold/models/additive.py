@@ -1,19 +1,24 @@
-"""Scores that are a sum of one term per slot, as SQL expressions that need no Python task."""
+"""Scores that are a sum of one term per slot, written as SQL expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twofold.functions.sql import literal
-from twofold.models.matrix import LARGEST_NUMBER
+from twofold.models.base import computed_in_tasks
+from twofold.models.matrix import LARGEST_NUMBER, Matrix
 from twofold.operators.encoding import CODES, NUMBERS, Layout
 from twofold.operators.fits import per_fit
 
 # Beyond this, the generated method is too long for the JVM to compile, and a loop is faster.
 MAX_WRITTEN_OUT_TERMS = 12
+# Beyond this, the indicators' steps would swell the query plan, and are sent to Python tasks.
+MAX_INLINE_SLOTS = 2**13
 
 
 @dataclass(frozen=True)
@@ -25,25 +30,37 @@ class Terms:
     steps: np.ndarray
 
 
-def additive_score(
-    numeric_term: str, terms: Mapping[int, Terms], layouts: Mapping[int, Layout]
-) -> str:
-    """The score of an encoded row by its fit's terms.
+def with_additive_score(
+    encoded: DataFrame,
+    name: str,
+    numeric_term: str,
+    terms: Mapping[int, Terms],
+    layouts: Mapping[int, Layout],
+) -> DataFrame:
+    """Add the score of each encoded row by its fit's terms.
 
     ``numeric_term`` is a template over the number ``{x}`` and its array of parameters ``{p}``.
     """
     numeric = {fit: terms[fit].parameters[: layout.n_numbers] for fit, layout in layouts.items()}
+    constant = per_fit({fit: own.constant for fit, own in terms.items()})
+    parts = [constant, *_numeric_terms(numeric_term, numeric)]
+    if sum(layout.width for layout in layouts.values()) > MAX_INLINE_SLOTS:
+        steps = {fit: own.steps for fit, own in terms.items()}
+        looked_up = computed_in_tasks(encoded.sparkSession, _indicator_steps, steps, layouts)
+        return encoded.withColumn(name, F.expr(_sum_of(parts)) + looked_up)
+    return encoded.withColumn(name, F.expr(_sum_of([*parts, *_indicator_terms(terms, layouts)])))
+
+
+def _indicator_terms(terms: Mapping[int, Terms], layouts: Mapping[int, Layout]) -> list[str]:
     steps: dict[int, dict[int, list[float]]] = {}
     for fit, layout in layouts.items():
         for place, (offset, size) in enumerate(zip(layout.offsets, layout.sizes)):
             steps.setdefault(place, {})[fit] = [0.0, *terms[fit].steps[offset : offset + size]]
-    return _sum_of(
-        [
-            per_fit({fit: own.constant for fit, own in terms.items()}),
-            *(f"{per_fit(by_code)}[{CODES}[{place}] + 1]" for place, by_code in steps.items()),
-            *_numeric_terms(numeric_term, numeric),
-        ]
-    )
+    return [f"{per_fit(by_code)}[{CODES}[{place}] + 1]" for place, by_code in steps.items()]
+
+
+def _indicator_steps(steps: np.ndarray, matrix: Matrix) -> np.ndarray:
+    return replace(matrix, numbers=np.zeros_like(matrix.numbers)).times(steps)
 
 
 def _numeric_terms(template: str, parameters: Mapping[int, np.ndarray]) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, Self
@@ -40,6 +41,10 @@ class Scorer(ABC):
         """Each slot's share in the model's gain, if the model has such a thing."""
         return None
 
+    def only(self, fit: int) -> Self:
+        """The parameters of one fit. A scorer keeps them in dicts and tables keyed by fit."""
+        return _restricted(self, fit)
+
     def score(self, encoded: DataFrame) -> DataFrame:
         """Replace the encoded features by ``score``, ``probability`` and ``prediction``."""
         outputs = {name: F.expr(value) for name, value in self.outputs("_score").items()}
@@ -115,3 +120,13 @@ def shares(amounts: np.ndarray) -> np.ndarray:
     """Scale along the last axis to a sum of 1, leaving zeros as they are."""
     totals = amounts.sum(axis=-1, keepdims=True)
     return amounts / np.where(totals > 0, totals, 1)
+
+
+def _restricted(state: Any, fit: int) -> Any:
+    if dataclasses.is_dataclass(state):
+        return type(state)(**{name: _restricted(own, fit) for name, own in vars(state).items()})
+    if isinstance(state, DataFrame):
+        return state.where(F.col(FIT if FIT in state.columns else "fit") == fit)
+    if isinstance(state, tuple):
+        return tuple(_restricted(own, fit) for own in state)
+    return {fit: state[fit]} if isinstance(state, dict) else state

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ REMEMBERED_STEPS = 40
 SHORTEST_STEP = 1e-6
 SUFFICIENT_DECREASE = 1e-4
 
+_log = logging.getLogger(__name__)
+
 
 class Slope(NamedTuple):
     """A loss at one point, with its gradient and its Hessian or an estimate of the diagonal."""
@@ -59,6 +62,7 @@ def minimize(
         if moved @ turned > 0:
             history.append((moved, turned))
         point, here = point + moved, there
+    _log.warning("a fit was cut short after %d iterations without converging", max_iterations)
     return Minimum(point, max_iterations, False)
 
 

@@ -8,9 +8,8 @@ from functools import partial
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from twofold.models.additive import Terms, additive_score
+from twofold.models.additive import Terms, with_additive_score
 from twofold.models.base import Learner, Scorer
 from twofold.models.blocks import Solver, add
 from twofold.models.descent import Minimum, Slope, minimize
@@ -87,7 +86,7 @@ class LinearScorer(Scorer):
             fit: Terms(found.point[-1], found.point[:, None], found.point)
             for fit, found in self.solutions.items()
         }
-        return encoded.withColumn(name, F.expr(additive_score("{p}[0] * {x}", terms, self.layouts)))
+        return with_additive_score(encoded, name, "{p}[0] * {x}", terms, self.layouts)
 
 
 def logistic_slope(cells: np.ndarray, targets: np.ndarray, point: np.ndarray) -> Slope:
@@ -96,15 +95,25 @@ def logistic_slope(cells: np.ndarray, targets: np.ndarray, point: np.ndarray) ->
     log_odds = cells @ point
     chance = sigmoid(log_odds)
     weighted = cells * np.sqrt(chance * (1 - chance))[:, None]
-    is_narrow = len(point) <= MAX_NEWTON_SLOTS
+    loss = (np.logaddexp(0, log_odds) - targets * log_odds).sum()
+    return Slope(loss, (chance - targets) @ cells, weighted.T @ weighted)
+
+
+def _wide_slope(block: Block, point: np.ndarray) -> Slope:
+    """The same with only the Hessian's diagonal, at a cost that does not grow with the slots."""
+    log_odds = block.matrix.times(point) + point[-1]
+    chance = sigmoid(log_odds)
+    errors, spreads = chance - block.labels, chance * (1 - chance)
     return Slope(
-        (np.logaddexp(0, log_odds) - targets * log_odds).sum(),
-        (chance - targets) @ cells,
-        weighted.T @ weighted if is_narrow else np.einsum("ij,ij->j", weighted, weighted),
+        (np.logaddexp(0, log_odds) - block.labels * log_odds).sum(),
+        np.append(block.matrix.slot_sums(errors), errors.sum()),
+        np.append(block.matrix.slot_sums(spreads, power=2), spreads.sum()),
     )
 
 
 def _block_slopes(block: Block, points: dict[None, np.ndarray]) -> dict:
+    if block.matrix.layout.width >= MAX_NEWTON_SLOTS:
+        return {name: _wide_slope(block, point) for name, point in points.items()}
     total = dict.fromkeys(points, (0, 0, 0))
     for rows in block.matrix.chunks():
         cells, labels = block.matrix[rows].dense(), block.labels[rows]

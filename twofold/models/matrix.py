@@ -46,9 +46,24 @@ class Matrix:
             cells.ravel()[(row_starts + codes + offset)[codes >= 0]] = 1
         return cells
 
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's product with one weight per slot. Indicators are looked up by their codes."""
+        products = self.numbers @ weights[: self.layout.n_numbers]
+        for codes, offset in zip(self.codes.T, self.layout.offsets):
+            products += weights.take(codes + offset, mode="clip") * (codes >= 0)
+        return products
+
+    def slot_sums(self, amounts: np.ndarray, power: int = 1) -> np.ndarray:
+        """Per slot, the sum of each row's amount times that power of its cell."""
+        by_code = (
+            np.bincount(codes + 1, amounts, size + 1)[1:]
+            for codes, size in zip(self.codes.T, self.layout.sizes)
+        )
+        return np.concatenate([amounts @ self.numbers**power, *by_code])
+
     def chunks(self, cells_per_row: int = 0) -> Iterator[slice]:
         """Stretches of rows that are small enough to make dense."""
-        step = max(256, CHUNK_CELLS // max(self.layout.width, cells_per_row, 1))
+        step = max(1, CHUNK_CELLS // max(self.layout.width, cells_per_row, 1))
         return (slice(start, start + step) for start in range(0, len(self), step))
 
 

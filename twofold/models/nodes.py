@@ -28,7 +28,8 @@ class Nodes:
     @classmethod
     def leaves(cls, values: np.ndarray) -> Nodes:
         """One leaf per value."""
-        column, first_bin, span = np.zeros((3, len(values)), np.uint16)
+        column, span = np.zeros((2, len(values)), np.uint16)
+        first_bin = np.zeros(len(values), np.uint32)
         return cls(column, first_bin, span, np.arange(len(values), dtype=np.int32), values)
 
     @classmethod
@@ -77,14 +78,19 @@ class Nodes:
             places, rows, nodes = places.take(moving), rows.take(moving), nodes.take(moving)
         return leaves
 
-    def total(self, bins: np.ndarray, roots: np.ndarray, depth: int | None = None) -> np.ndarray:
-        """Per row, the sum of the leaf values that it reaches from the roots."""
-        n_rows = bins.shape[1]
-        totals, per_sweep = np.zeros(n_rows), max(1, PAIRS_PER_SWEEP // n_rows)
+    def total(
+        self,
+        bins: np.ndarray,
+        roots: np.ndarray,
+        depth: int | None = None,
+        rows: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """For the given rows, or for all, the sum of the leaf values reached from the roots."""
+        rows = np.arange(bins.shape[1]) if rows is None else rows
+        totals, per_sweep = np.zeros(len(rows)), max(1, PAIRS_PER_SWEEP // max(len(rows), 1))
         for first in range(0, len(roots), per_sweep):
             some = roots[first : first + per_sweep]
-            rows = np.tile(np.arange(n_rows), len(some))
-            leaves = self.descend(bins, rows, np.repeat(some, n_rows), depth)
-            for values in self.value.take(leaves).reshape(len(some), n_rows):
+            leaves = self.descend(bins, np.tile(rows, len(some)), np.repeat(some, len(rows)), depth)
+            for values in self.value.take(leaves).reshape(len(some), len(rows)):
                 totals += values
         return totals

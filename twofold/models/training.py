@@ -21,9 +21,6 @@ from twofold.operators.splitting import DRAW, FOLD, HOLDOUT, assign_folds
 from twofold.runtime.storage import checkpoint
 from twofold.runtime.tasks import concurrently, spread
 
-# Bounds every model's parameters, and with them all that training broadcasts or collects.
-MAX_SLOTS = 16_384
-
 
 class TrainingSet:
     """Rows with folds (see ``assign_folds``), and each fit's own encoding of them.
@@ -83,8 +80,9 @@ class TrainingSet:
         """How many rows with these labels a fit learns from."""
         return sum(
             size
-            for (fold, label), size in self._class_sizes.items()
-            if fold not in (fit, HOLDOUT) and label in labels
+            for (owner, fold, label), size in self._class_sizes.items()
+            if fold != HOLDOUT and label in labels
+            if (fold != fit if owner is None else owner == fit)
         )
 
     def positive_share(self, fit: int) -> float:
@@ -113,7 +111,8 @@ class TrainingSet:
 
     def _pack(self) -> Blocks:
         n_cores = self.spark.sparkContext.defaultParallelism
-        sharding = Sharding.of(self.n_rows(FULL_FIT), len(self.roles.features), n_cores)
+        n_rows = max(map(self.n_rows, (FULL_FIT, *self.fits)))
+        sharding = Sharding.of(n_rows, len(self.roles.features), n_cores)
         if self.encoding.categories.entries is None:
             # Encoding is a projection, so a row is shuffled once however many fits use it.
             arranged = self._encode(seen_rows(sharding.arrange(self.rows), self.fits))
@@ -127,22 +126,21 @@ class TrainingSet:
             *quoted(self.roles.key), DRAW, FOLD, FIT, NUMBERS, CODES, label
         )
 
-    def _count_classes(self) -> dict[tuple[int, int | None], int]:
+    def _count_classes(self) -> dict[tuple, int]:
+        """The rows by the one fit that owns them, if any, and by fold and label."""
+        owner = FIT if FIT in self.rows.columns else "INT(NULL)"
         label = f"IF({is_binary(self.roles.label)}, INT({quote(self.roles.label)}), NULL)"
-        counts = self.rows.groupBy(FOLD, F.expr(label)).count()
-        return {(fold, value): size for fold, value, size in counts.collect()}
+        counts = self.rows.groupBy(F.expr(owner), FOLD, F.expr(label)).count()
+        return {row[:-1]: row[-1] for row in counts.collect()}
 
     def _validate(self) -> None:
-        if any(label is None for _, label in self._class_sizes):
+        if any(label is None for *_, label in self._class_sizes):
             raise ValueError(f"{self.roles.label} must be 0 or 1 in every row; see labelled()")
         for fit, layout in self.layouts.items():
             if self.n_rows(fit) == 0:
                 raise ValueError("there are too few labelled rows to learn from")
-            if not 0 < layout.width <= MAX_SLOTS:
-                raise ValueError(
-                    f"the features give {layout.width} slots, and a model takes 1 to {MAX_SLOTS}; "
-                    "is an identifier among the categorical features?"
-                )
+            if layout.width == 0:
+                raise ValueError("no feature has a value in the training rows")
         for name, scalings in self.encoding.numbers.scalings.items():
             if not all(math.isfinite(s.fill + s.center + s.scale) for s in scalings.values()):
                 raise ValueError(f"{name} holds infinite or overflowing training values")

@@ -4,7 +4,7 @@ A *fit* is named by the fold that it leaves out: fit 2 learns from the other tra
 tested on fold 2, and fit -1 learns from all training folds and is tested on the holdout. Every
 estimator groups its work by the column ``_fit``, so nothing learnt in one fit can reach another,
 and cross-validation takes as many Spark jobs as a single model. A table without that column is
-one fit.
+one fit. A table that already has it gives each fit rows of its own, with their own holdout.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twofold.functions.sql import literal
 from twofold.operators.splitting import FOLD, HOLDOUT
@@ -24,6 +25,8 @@ FULL_FIT = HOLDOUT
 def seen_rows(table: DataFrame, fits: Sequence[int]) -> DataFrame:
     """Each training row, once for every fit that learns from it."""
     training = table.where(f"{FOLD} != {HOLDOUT}")
+    if FIT in table.columns:
+        return training.where(F.col(FIT).isin(*fits))
     if len(fits) == 1:
         return training.where(f"{FOLD} != {fits[0]}").selectExpr("*", f"{fits[0]} AS {FIT}")
     return training.selectExpr("*", f"explode(array_remove({literal(fits)}, {FOLD})) AS {FIT}")
@@ -31,6 +34,8 @@ def seen_rows(table: DataFrame, fits: Sequence[int]) -> DataFrame:
 
 def left_out_rows(table: DataFrame, fits: Sequence[int]) -> DataFrame:
     """The rows that one of the fits has never seen, each marked for that fit."""
+    if FIT in table.columns:
+        return table.where(f"{FOLD} = {HOLDOUT}").where(F.col(FIT).isin(*fits))
     left_out = table.where(f"{FOLD} IN ({', '.join(map(literal, fits))})")
     return left_out.selectExpr("*", f"{fits[0] if len(fits) == 1 else FOLD} AS {FIT}")
 
