@@ -1,11 +1,16 @@
 """The session and the table folders that all tests share."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from twofold.models.boosting import BoostedTrees
+from twofold.models.forest import RandomForest
+from twofold.models.network import NeuralNetwork
+from twofold.plans import automatic, studies
 from twofold.runtime.session import start_session
 
 
@@ -26,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,3 +61,25 @@ def tables(request):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def brief_training(monkeypatch):
+    """The ready-made jobs with all their models and candidates, but each trained only briefly."""
+
+    def brief(learner):
+        match learner:
+            case BoostedTrees():
+                return replace(learner, rounds=-(-learner.rounds // 100), rate=learner.rate**0.1)
+            case NeuralNetwork():
+                return replace(learner, max_passes=20, batch_rows=5)
+            case RandomForest():
+                return replace(learner, n_trees=-(-learner.n_trees // 10))
+        return learner
+
+    named = (studies.PASSENGER_MODELS, studies.STUDENT_MODELS, studies.PATIENT_MODELS)
+    for models in (automatic.PRESETS, *named):
+        for name, learner in models.items():
+            monkeypatch.setitem(models, name, brief(learner))
+    for name in ("BOOSTING_GRID", "NETWORK_GRID"):
+        monkeypatch.setattr(studies, name, tuple(map(brief, getattr(studies, name))))

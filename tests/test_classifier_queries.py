@@ -1,6 +1,7 @@
 """The single-classifier queries: brute force where possible, otherwise held-out quality."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -152,6 +153,32 @@ def test_importances_of_a_tree_and_a_forest(spark, medium):
         assert own.feature[own.importance.idxmax()] == "num__admission_grade"
 
 
+def test_odds_factors_multiply_to_the_odds_of_the_optimal_model(spark, small, folder):
+    roles = replace(PASSENGERS, categorical=(*PASSENGERS.categorical, "ticket"))
+    passengers = stored(small, "passengers").drop_duplicates().sort_values("passengerid")
+    known, asked = passengers.query("survived in (0, 1)"), passengers[passengers.survived.isna()]
+    cells, labels = standard_matrix(known, known, roles), known.survived.to_numpy()
+    chance, without_ticket = (
+        logistic_probabilities(cells, labels, standard_matrix(known, rows, roles), penalty=1)
+        for rows in (asked, asked.assign(ticket="unseen"))
+    )
+    found = frame(classifiers.explain_predictions(spark, small, folder))
+    factors = found.pivot(index="passengerid", columns="feature", values="odds_factor")
+    assert set(factors.columns) == {*roles.features, "intercept"}
+    np.testing.assert_allclose(found.groupby("passengerid").probability.max(), chance)
+    np.testing.assert_allclose(factors.prod(axis=1), chance / (1 - chance))
+    np.testing.assert_allclose(factors.ticket, (1 / without_ticket - 1) / (1 / chance - 1))
+    assert (factors.ticket == 1).tolist() == (~asked.ticket.isin([*known.ticket, None])).tolist()
+    assert read_published(spark, f"{folder}/convergence").first().converged
+
+
+def test_boosting_finds_the_clue_in_awkward_rows(spark, odd, brief_training):
+    curve = frame(classifiers.boosting_round_curve(spark, odd, rounds=4, every=2), "rounds")
+    assert (curve.train_loss.diff().dropna() < 0).all() and curve.test_auc[2] > 0.8
+    top = frame(classifiers.top_features(spark, odd), "position")
+    assert len(top) == 15 and top.feature[0] == "num__patient_age"
+
+
 @pytest.mark.slow
 def test_boosting_curve(spark, medium):
     curve = frame(classifiers.boosting_round_curve(spark, medium), "rounds")

@@ -1,26 +1,33 @@
 """Cross-validation and resumable searches."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from tests.support import (
     TOY,
     frame,
+    logistic_probabilities,
+    mean_log_loss,
     naive_bayes_log_odds,
     pair_auc,
     standard_matrix,
     stored,
     toy_table,
 )
-from twofold.datasets import PATIENTS
+from twofold.datasets import ADMISSION_ORDER, CARE_SITUATION, PATIENTS
 from twofold.models.boosting import BoostedTrees
 from twofold.models.classifier import FittedClassifier
+from twofold.models.naive_bayes import GaussianNB
 from twofold.models.network import NeuralNetwork
 from twofold.models.svm import KernelSvm
 from twofold.models.training import TrainingSet
+from twofold.operators.roles import Roles
 from twofold.plans import validation
+from twofold.plans.permutation import shuffled_variants
 from twofold.plans.search import grid, grid_search
-from twofold.queries import selection
+from twofold.queries import preparation, selection
 from twofold.sources.tables import current_version, read_published
 
 
@@ -121,6 +128,96 @@ def test_the_depth_that_validates_best_is_refitted(spark, odd, folder):
     assert result.tp + result.fp + result.tn + result.fn == 30 and result.accuracy > 0.7
 
 
+def test_compared_models_find_the_clue_in_awkward_rows(spark, odd, brief_training):
+    compared = frame(selection.compare_models(spark, odd), "position")
+    assert compared.model.tolist() == ["decision_tree", "logistic_l2", "mlp", "boosted_trees"]
+    assert (compared.tp + compared.fn == compared.n_positive).all() and compared.roc_auc.min() > 0.8
+
+
+@pytest.mark.parametrize(
+    ("query", "n_candidates"),
+    [(selection.grid_search_boosting, 27), (selection.grid_search_mlp, 18)],
+)
+def test_a_grid_tries_every_candidate(spark, odd, brief_training, query, n_candidates):
+    ranking = frame(query(spark, odd), "candidate")
+    assert ranking.candidate.tolist() == list(range(n_candidates)) and ranking.mean_auc.min() > 0.7
+    assert ranking.candidate[ranking.is_best].tolist() == [ranking.mean_auc.idxmax()]
+    assert ranking.test_auc.count() == 1 and ranking.test_auc.max() > 0.8
+
+
+def test_each_repeated_holdout_is_learnt_as_if_it_ran_alone(spark, folder):
+    table, learners = toy_table(spark), {"one": GaussianNB(), "same": GaussianNB()}
+    compared = validation.repeat_holdouts(table, TOY, learners, [0.1, 0.5], [1, 2], folder)
+    compared = frame(compared, "share", "seed", "position")
+    assert compared.model.tolist() == ["one", "same"] * 4
+    assert compared.n_train.tolist() == [540] * 4 + [300] * 4
+
+    everything, held_out = frame(table).set_index("id"), set()
+    scores = frame(read_published(spark, f"{folder}/scores").where("model = 'one'"))
+    for _, own in scores.groupby(["share", "seed"]):
+        seen = everything.drop(own.id)
+        cells, new = (standard_matrix(seen, part, TOY) for part in (seen, everything.loc[own.id]))
+        expected = naive_bayes_log_odds(cells, seen.y.to_numpy(), new)
+        np.testing.assert_allclose(own.score, expected, rtol=1e-8, atol=1e-6)
+        held_out.add(frozenset(own.id))
+    assert len(held_out) == 4
+
+
+@pytest.mark.parametrize("share", [0, 0.9999, 1])
+def test_a_holdout_share_must_leave_rows_on_both_sides(spark, folder, share):
+    with pytest.raises(ValueError, match="rows"):
+        validation.repeat_holdouts(toy_table(spark), TOY, {"a": GaussianNB()}, [share], [1], folder)
+
+
+def test_three_models_are_ranked_in_each_of_six_runs(spark, odd, brief_training):
+    compared = frame(selection.repeated_holdout(spark, odd), "share", "seed", "position")
+    assert compared.position.tolist() == [1, 2, 3] * 6 and compared.roc_auc.min() > 0.7
+    assert (compared.groupby(["share", "seed"]).roc_auc.diff().dropna() <= 0).all()
+
+
+def test_each_variant_permutes_one_feature_among_all_rows(spark):
+    roles = Roles("y", ("a", "b"), key=("id",))
+    table = spark.range(50).selectExpr("id", "id AS a", "nullif(id, 7) AS b", "INT(id % 2) AS y")
+    variants, again = (
+        frame(shuffled_variants(own, roles, 2, seed=1), "_feature", "_repeat", "a")
+        for own in (table, table.repartition(3))
+    )
+    assert variants.equals(again) and len(variants) == 50 * (1 + 2 * 2)
+    of_b = variants.query("_feature == 'b'").fillna(7)
+    first, second = (own.b.tolist() for _, own in of_b.groupby("_repeat"))
+    assert sorted(first) == sorted(second) == list(range(50)) != first != second
+    assert (of_b.a % 2 == of_b.y).all()
+
+
+def test_shuffling_the_clue_costs_most_and_a_constant_nothing(spark, odd, brief_training):
+    found = frame(selection.permutation_importance(spark, odd))
+    assert len(found) == 30 and set(found.feature[found.position == 1]) == {"patient_age"}
+    constant = found[found.feature.isin(["z", "f", "patient_mental_condition"])]
+    assert (constant[["importance", "deviation"]] == 0).all(axis=None)
+
+
+@pytest.mark.parametrize("cut_off", [date(2024, 10, 1), date(2100, 1, 1)], ids=str)
+def test_the_model_with_the_lower_test_loss_is_published(spark, small, folder, cut_off):
+    known = frame(preparation.refresh_training_table(spark, small)).query(f"{PATIENTS.label} < 2")
+    messages = stored(small, "admissions").sort_values(list(ADMISSION_ORDER), na_position="first")
+    received = known[CARE_SITUATION].map(messages.groupby(CARE_SITUATION).received_at.last())
+    is_test = (known.origin == "inserted") & (received >= str(cut_off))
+    test, training = known[is_test], stored(small, "patients").query(f"{PATIENTS.label} < 2")
+
+    found = frame(selection.retrain_and_promote(spark, small, folder, cut_off), "model")
+    published = FittedClassifier.load(current_version(spark, f"{folder}/model"))
+    assert found.is_published.tolist() == [not (won := found.log_loss.diff()[1] < 0), won]
+    for row, seen in zip(found.itertuples(), (training, known[~is_test])):
+        assert (row.n_train, row.n_test) == (len(seen), len(test))
+        centre = published.encoding.numbers.scaling("patient_age", -1).center
+        ages = seen.patient_age.fillna(seen.patient_age.median())
+        assert row.is_published == (centre == pytest.approx(ages.mean()))
+        if len(test):
+            cells, new = (standard_matrix(seen, part, PATIENTS) for part in (seen, test))
+            chances = logistic_probabilities(cells, seen.survived_1_year.to_numpy(), new, penalty=1)
+            assert row.log_loss == pytest.approx(mean_log_loss(test.survived_1_year, chances))
+
+
 @pytest.mark.slow
 def test_compare_models(spark, medium):
     compared = frame(selection.compare_models(spark, medium), "position")

@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from tests.support import frame, plan_of, rows, stored
 from twofold.operators import ordering, splitting
 from twofold.queries import splits as queries
-from twofold.sources.tables import read_published
 
 
 def assert_a_fifth_everywhere(is_test):
@@ -97,9 +96,9 @@ def test_student_folds_are_even_and_shuffled(spark, tables):
 
 def test_writing_the_folds_again_gives_the_same_rows(spark, small, tmp_path):
     queries.write_training_sets(spark, small, str(tmp_path))
-    first = rows(read_published(spark, f"{tmp_path}/folds").na.fill(0))
+    first = rows(spark.read.parquet(f"{tmp_path}/folds").na.fill(0))
     queries.write_training_sets(spark, small, str(tmp_path))
-    assert rows(read_published(spark, f"{tmp_path}/folds").na.fill(0)) == first
-    assert len(list(tmp_path.glob("folds/version=2/fold=*"))) == 6
-    quarantined = read_published(spark, f"{tmp_path}/unlabelled").count()
+    assert rows(spark.read.parquet(f"{tmp_path}/folds").na.fill(0)) == first
+    assert len(list(tmp_path.glob("folds/fold=*"))) == 6
+    quarantined = spark.read.parquet(f"{tmp_path}/unlabelled").count()
     assert len(first) + quarantined == len(stored(small, "patients"))

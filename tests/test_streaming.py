@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from tests.support import TOY, rows, toy_table
+from tests.support import TOY, rows, stored, toy_table
 from twofold.models.classifier import Classifier
 from twofold.models.naive_bayes import GaussianNB
 from twofold.queries import streams
@@ -78,6 +78,34 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, folder, mo
     assert current() == [(1, 1), (2, 3), (3, 7)]
 
 
+def test_a_resumed_stream_keeps_its_model_although_the_patients_change(spark, small, tmp_path):
+    patients, admissions = stored(small, "patients"), stored(small, "admissions")
+    feed, folder = tmp_path / "admissions.parquet", str(tmp_path / "out")
+    feed.mkdir()
+
+    def run(numbers, known):
+        known.to_parquet(tmp_path / "patients.parquet")
+        for number in numbers:
+            message = admissions[:1].assign(record_id=number, id_patient_care_situation=number)
+            message.to_parquet(feed / f"{number}.parquet")
+        return rows(streams.stream_predict(spark, str(tmp_path), folder).select("probability"))
+
+    first, *_ = run([1, 2, 3], patients)
+    assert run([4], patients.assign(survived_1_year=1 - patients.survived_1_year)) == [first] * 4
+
+
+def test_the_running_auc_counts_a_replayed_batch_once(spark, tmp_path, folder, monkeypatch):
+    schema = "model_id INT, label INT, probability ARRAY<DOUBLE>, scored_at TIMESTAMP_NTZ"
+    feed, early = Feed(spark, tmp_path, schema), datetime.datetime(2020, 1, 1)
+    feed.deliver((1, 1, [0.5, 0.5], early), (1, 0, [0.9, 0.1], early.replace(day=2)))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(sinks, "current_version", lambda *_: 1 / 0)
+        catch_up(jobs.running_aucs(feed.stream(), folder))
+    feed.deliver((1, 0, [0.5, 0.5], early))
+    found = rows(catch_up(jobs.running_aucs(feed.stream(), folder)))
+    assert [row[2:] for row in found] == [(1, 1, 0.5), (0, 1, None), (1, 2, 0.75)]
+
+
 def test_a_late_score_counts_on_its_own_day(spark, tmp_path, folder):
     schema = "model_id INT, label INT, probability ARRAY<DOUBLE>, scored_at TIMESTAMP_NTZ"
     feed, early = Feed(spark, tmp_path, schema), datetime.datetime(2020, 1, 1, 23, 59)

@@ -59,11 +59,21 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = (
     scores, then between bands. The ``totals`` columns are summed per group on the way.
     """
     sums = [f"sum({name}) AS {name}" for name in totals]
-    per_score = (
-        scored.groupBy(*by, "score")
-        .agg(*map(F.expr, [*_CLASS_COUNTS, *sums]))
-        .selectExpr("*", "0.5D * n_positive * n_negative AS wins")
-    )
+    per_score = scored.groupBy(*by, "score").agg(*map(F.expr, [*_CLASS_COUNTS, *sums]))
+    return auc_from_counts(per_score, by, totals)
+
+
+def counts_by_score(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_positive`` and ``n_negative`` for each distinct ``score``."""
+    return scored.groupBy(*by, "score").agg(*map(F.expr, _CLASS_COUNTS))
+
+
+def auc_from_counts(
+    per_score: DataFrame, by: Sequence[str] = (), totals: Sequence[str] = ()
+) -> DataFrame:
+    """``roc_auc`` for counts by score that are already known."""
+    sums = [f"sum({name}) AS {name}" for name in totals]
+    per_score = per_score.selectExpr("*", "0.5D * n_positive * n_negative AS wins")
     per_band = _join_stretches(in_bands(per_score, by, ["score"]), [*by, BAND], "score", sums)
     return _join_stretches(per_band, by, BAND, sums).selectExpr(
         *by, *totals, "nvl(n_positive, 0) AS n_positive", "nvl(n_negative, 0) AS n_negative", _AUC
@@ -102,9 +112,7 @@ def estimate_roc_auc(scored: DataFrame, by: Sequence[str] = (), points: int = 10
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One ``point`` per distinct score: the counts and rates with that score as ``threshold``."""
-    per_score = scored.groupBy(*by, "score").agg(*map(F.expr, _CLASS_COUNTS))
-    amounts = {"point": "1L", "tp": "n_positive", "fp": "n_negative"}
-    return running_totals(per_score, by, [F.desc("score")], amounts).selectExpr(
+    return _counts_from_top(scored, by).selectExpr(
         *by,
         "point",
         "score AS threshold",
@@ -115,6 +123,16 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def best_thresholds(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The score that gives the highest ``f1`` as ``threshold``; of several, the highest."""
+    # Half the F1 in two 62-bit digits, which tells apart any two ratios of 62-bit counts.
+    unit, whole = f"{2**62}BD", "(tp + fp + all_tp)"
+    digits = f"tp * {unit} DIV {whole}, tp * {unit} % {whole} * {unit} DIV {whole}"
+    chosen = f"struct(score AS threshold, 2 * tp / {whole} AS f1)"
+    best = F.expr(f"max_by({chosen}, struct({digits}, score)) AS best")
+    return _counts_from_top(scored, by).groupBy(*by).agg(best).select(*by, "best.*")
+
+
 def evaluate(scored: DataFrame, by: Sequence[str] = (), rank_by: str = "score") -> DataFrame:
     """The confusion counts and all five metrics from one scan.
 
@@ -173,6 +191,11 @@ def summarize_folds(fold_metrics: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def _counts_from_top(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    amounts = {"point": "1L", "tp": "n_positive", "fp": "n_negative"}
+    return running_totals(counts_by_score(scored, by), by, [F.desc("score")], amounts)
+
+
 def _join_stretches(
     stretches: DataFrame, by: Sequence[str], order: str, sums: Sequence[str]
 ) -> DataFrame:

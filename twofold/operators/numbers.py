@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row
@@ -23,6 +24,7 @@ from twofold.operators.ordering import BUCKET_SUMMARY, buckets_by_group, values_
 from twofold.runtime.stages import FittedStage, Stage
 
 BUCKET_WIDTH = 0.01
+_BUCKET = ("signum(value)", f"floor(ln(abs(value)) / {BUCKET_WIDTH}D)")
 STABLE_BITS = 42
 # With more columns, the generated method is too long for the JVM to compile, and a loop is faster.
 MAX_WRITTEN_OUT = 36
@@ -57,21 +59,11 @@ def summarize(
     require_columns(table, columns)
     if not columns:
         return {}
-
-    def values_of(groups: Iterable[int]) -> DataFrame:
-        places = sorted({group % len(columns) for group in groups})
-        cells = ", ".join(f"{place}, {as_number(columns[place])}" for place in places)
-        return (
-            with_fit(table)
-            .selectExpr(FIT, f"stack({len(places)}, {cells}) AS (place, value)")
-            .selectExpr(f"{FIT} * {len(columns)} + place AS group_id", "value")
-        )
-
-    bucket = ["signum(value)", f"floor(ln(abs(value)) / {BUCKET_WIDTH}D)"]
+    values_of = partial(_values_of, table, columns)
     moments = ["count(*) AS n_rows", "avg(value) AS mean", "var_pop(value) AS variance"]
     histogram = (
         values_of(range(len(columns)))
-        .groupBy("group_id", *map(F.expr, bucket if medians else []))
+        .groupBy("group_id", *map(F.expr, _BUCKET if medians else []))
         .agg(*map(F.expr, [*BUCKET_SUMMARY, *moments]))
         .collect()
     )
@@ -91,6 +83,22 @@ def summarize(
     return {(g // len(columns), columns[g % len(columns)]): s for g, s in summaries.items()}
 
 
+def exact_cuts(table: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
+    """Per column, the values that end all but the last of ``n_parts`` equal parts, if any."""
+    require_columns(table, columns)
+    if not columns:
+        return {}
+    values_of = partial(_values_of, table.drop(FIT), columns)
+    histogram = values_of(range(len(columns))).groupBy("group_id", *map(F.expr, _BUCKET))
+    buckets = buckets_by_group(histogram.agg(*map(F.expr, BUCKET_SUMMARY)).collect())
+    sizes = {group: sum(bucket.n_values for bucket in own) for group, own in buckets.items()}
+    wanted = [(g, (k * n - 1) // n_parts) for g, n in sizes.items() for k in range(1, n_parts)]
+    found, cuts = values_at_ranks(values_of, buckets, wanted), {name: [] for name in columns}
+    for group, rank in wanted:
+        cuts[columns[group % len(columns)]].append(found[group, rank])
+    return cuts
+
+
 @dataclass(frozen=True)
 class Scaling:
     """How one feature is encoded: ``(coalesce(value, fill) - center) / scale``."""
@@ -171,6 +179,17 @@ class NumberImputation(FittedStage):
         return dataset.withColumns(outputs)
 
 
+def _values_of(table: DataFrame, columns: Sequence[str], groups: Iterable[int]) -> DataFrame:
+    """The ``value`` rows of some groups. A ``group_id`` stands for a fit and one of the columns."""
+    places = sorted({group % len(columns) for group in groups})
+    cells = ", ".join(f"{place}, {as_number(columns[place])}" for place in places)
+    return (
+        with_fit(table)
+        .selectExpr(FIT, f"stack({len(places)}, {cells}) AS (place, value)")
+        .selectExpr(f"{FIT} * {len(columns)} + place AS group_id", "value")
+    )
+
+
 def _encoded(value: str, state: str) -> str:
     return f"(coalesce({value}, get({state}, 0)) - get({state}, 1)) / get({state}, 2)"
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
@@ -31,6 +32,18 @@ DRAW, FOLD = "_draw", "_fold"
 COPIES_PER_TASK = 100_000
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """The share of its rows that a whole job tests on, and the seed that chooses them."""
+
+    share: float = TEST_SHARE
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if not 0 < self.share < 1:
+            raise ValueError(f"a holdout share of {self.share} leaves one side without rows")
+
+
 def split_exact(
     table: DataFrame,
     stratify_by: str | None = None,

@@ -1,10 +1,11 @@
-"""What a fitted classifier has learnt, as small tables. Training has bounded their sizes."""
+"""What a fitted classifier has learnt, as tables with at most a row per slot or node."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twofold.models.classifier import FittedClassifier
+from twofold.models.descent import Minimum
 from twofold.operators.fits import FULL_FIT
 from twofold.sources.tables import small_table
 
@@ -39,15 +40,14 @@ def linear_weights(spark: SparkSession, model: FittedClassifier) -> DataFrame:
     return small_table(spark, rows, "feature STRING, weight DOUBLE")
 
 
-def linear_convergence(spark: SparkSession, model: FittedClassifier) -> DataFrame:
-    """How many iterations a logistic model took, and whether it converged."""
-    solution = model.scorer.solutions[FULL_FIT]
+def convergence(spark: SparkSession, solution: Minimum) -> DataFrame:
+    """How many iterations a logistic or support-vector model took, and whether it converged."""
     row = (solution.n_iterations, solution.converged)
     return small_table(spark, [row], "n_iterations INT, converged BOOLEAN")
 
 
 def network_training(spark: SparkSession, model: FittedClassifier) -> DataFrame:
-    """How many passes a neural network made, and its loss in the last."""
+    """How many passes a neural network made, and its training loss as it was returned."""
     network = model.scorer.networks[FULL_FIT]
     return small_table(spark, [(network.n_passes, network.loss)], "n_passes INT, loss DOUBLE")
 

@@ -1,7 +1,8 @@
 """From raw CSV exports to a stored comparison of classifiers, for each known data set.
 
 Every study writes to its folder the parsed ``records`` with the rejected ones in quarantine, the
-``unlabelled`` rows, each model's ``scores`` and the ``report`` that it returns.
+``unlabelled`` rows, each model's ``scores`` and the ``report`` that it returns. It also saves
+the models that it tested on the holdout; see ``score_with_saved``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from twofold.datasets import PASSENGERS, PATIENTS, STUDENTS
 from twofold.functions.scores import CONFUSION_CELLS, METRICS
 from twofold.models.base import Learner
 from twofold.models.boosting import BoostedTrees
+from twofold.models.classifier import FittedClassifier
 from twofold.models.forest import DecisionTree, RandomForest
 from twofold.models.linear import PenalizedLogistic, PlainLogistic
 from twofold.models.naive_bayes import GaussianNB
@@ -28,12 +30,15 @@ from twofold.models.training import TrainingSet
 from twofold.operators.cleaning import drop_by_prefix, drop_columns, drop_if_present
 from twofold.operators.encoding import indexed_encoder
 from twofold.operators.evaluation import estimate_roc_auc, evaluate, report_from_counts
+from twofold.operators.fits import FULL_FIT
 from twofold.operators.labels import class_counts, labelled, unlabelled
 from twofold.operators.profiling import preview
 from twofold.operators.roles import Roles, declared_roles, roles_by_type
-from twofold.operators.splitting import DRAW, FOLD, HOLDOUT, assign_by_chance
+from twofold.operators.splitting import DRAW, FOLD, HOLDOUT, Holdout, assign_by_chance
 from twofold.plans import validation
+from twofold.plans.saved_models import save_models
 from twofold.plans.search import grid, grid_search
+from twofold.runtime.storage import releasing_checkpoints
 from twofold.runtime.tasks import concurrently
 from twofold.sources.csv import CsvExports
 from twofold.sources.tables import publish, publish_all
@@ -72,51 +77,57 @@ PATIENT_MODELS = {
 }
 
 
+@releasing_checkpoints()
 def run_study(
     table: DataFrame,
     roles: Roles,
     learners: Mapping[str, Learner],
     folder: str,
     candidates: Sequence[Learner] = (),
+    holdout: Holdout = Holdout(),
 ) -> DataFrame:
     """Cross-validate and test named learners, all on one holdout and one set of folds.
 
     The report has a row per model and stage. If there are ``candidates``, the best of them is
     tested too, as the model 'tuned', and ``folder/search`` tells which it was. ``fold_metrics`` and
-    the holdout's ``class_report`` are stored as well.
+    the holdout's ``class_report`` are stored as well. The saved models are ranked by mean fold AUC.
     """
     spark = table.sparkSession
-    with TrainingSet(validation.stratified_rows(table, roles), roles, validation.ALL_FITS) as data:
-
-        def tune() -> DataFrame:
-            result = grid_search(candidates, data, f"{folder}/search")
-            return validation.named(result.scores, "tuned")
-
-        _, *scored = concurrently(
+    rows = validation.stratified_rows(table, roles, holdout.share, holdout.seed)
+    with TrainingSet(rows, roles, validation.ALL_FITS) as data:
+        _, (scorers, scores), tuned = concurrently(
             spark,
             lambda: publish(unlabelled(table, roles.label), f"{folder}/unlabelled"),
-            lambda: validation.score_models(learners, data),
-            *([tune] if candidates else []),
+            lambda: validation.fit_and_score(learners, data),
+            lambda: grid_search(candidates, data, f"{folder}/search") if candidates else None,
         )
-    scores = publish(reduce(DataFrame.unionByName, scored), f"{folder}/scores")
+    models = {n: FittedClassifier(data.encoding, own.only(FULL_FIT)) for n, own in scorers.items()}
+    aucs = {}
+    if tuned:
+        models["tuned"], aucs["tuned"] = tuned.model, tuned.best.mean_auc
+        scores = scores.unionByName(validation.named(tuned.scores, "tuned"))
+    scores = publish(scores, f"{folder}/scores")
     metrics = publish(validation.metrics_by_fold(scores), f"{folder}/fold_metrics")
     reports = {
         "class_report": report_from_counts(metrics.where(f"fold = {HOLDOUT}"), ["model"]),
         "report": validation.metrics_by_stage(metrics),
     }
-    return publish_all(spark, reports, folder)["report"]
+    report = publish_all(spark, reports, folder)["report"]
+    aucs.update(report.where("stage = 'cv_mean'").select("model", "roc_auc").collect())
+    save_models(spark, models, aucs, folder)
+    return report
 
 
-def study_passengers(exports: CsvExports, folder: str) -> DataFrame:
+def study_passengers(exports: CsvExports, folder: str, holdout: Holdout = Holdout()) -> DataFrame:
     """Who survived? Seven classifiers and tuned boosting, on all columns but the identifying."""
     records = exports.load(f"{folder}/records", datasets.PASSENGER_FIELDS)
     roles = roles_by_type(
         drop_columns(records, *datasets.PASSENGER_IDS), PASSENGERS.label, booleans=False
     )
-    return run_study(records, roles, PASSENGER_MODELS, folder, BOOSTING_GRID)
+    return run_study(records, roles, PASSENGER_MODELS, folder, BOOSTING_GRID, holdout)
 
 
-def study_students(exports: CsvExports, folder: str) -> DataFrame:
+def study_students(exports: CsvExports, folder: str, holdout: Holdout = Holdout()) -> DataFrame:
     """Who drops out? Eight classifiers. Also stores a ``preview`` and the ``class_counts``."""
     records = exports.load(f"{folder}/records", datasets.STUDENT_FIELDS)
     students = datasets.with_dropout_label(records)
@@ -126,10 +137,10 @@ def study_students(exports: CsvExports, folder: str) -> DataFrame:
     }
     publish_all(records.sparkSession, first_look, folder)
     roles = roles_by_type(students, STUDENTS.label, booleans=False)
-    return run_study(students, roles, STUDENT_MODELS, folder)
+    return run_study(students, roles, STUDENT_MODELS, folder, holdout=holdout)
 
 
-def study_patients(exports: CsvExports, folder: str) -> DataFrame:
+def study_patients(exports: CsvExports, folder: str, holdout: Holdout = Holdout()) -> DataFrame:
     """Who is alive after a year? Four classifiers and a tuned network."""
     records = exports.load(f"{folder}/records", datasets.PATIENT_FIELDS)
     records = drop_by_prefix(records, datasets.SPILL_PREFIX)
@@ -139,10 +150,13 @@ def study_patients(exports: CsvExports, folder: str) -> DataFrame:
         PATIENTS.categorical,
         upper_case=PATIENTS.upper_case,
     )
-    return run_study(records, roles, PATIENT_MODELS, folder, NETWORK_GRID)
+    return run_study(records, roles, PATIENT_MODELS, folder, NETWORK_GRID, holdout)
 
 
-def study_patients_unscaled(exports: CsvExports, folder: str) -> DataFrame:
+@releasing_checkpoints()
+def study_patients_unscaled(
+    exports: CsvExports, folder: str, holdout: Holdout = Holdout()
+) -> DataFrame:
     """Two readable models on the patients' features in their own units, tested on a chance split.
 
     ``roc_auc_raw`` ranks by raw output, as ``pyspark.ml`` does by default. For the tree that is a
@@ -152,7 +166,8 @@ def study_patients_unscaled(exports: CsvExports, folder: str) -> DataFrame:
     records = drop_by_prefix(records, datasets.SPILL_PREFIX)
     features = drop_if_present(records, *datasets.PATIENT_IDS)
     roles = declared_roles(features, PATIENTS.label, PATIENTS.categorical, PATIENTS.numeric)
-    rows = assign_by_chance(labelled(roles.select(features), roles.label))
+    usable = labelled(roles.select(features), roles.label)
+    rows = assign_by_chance(usable, test_share=holdout.share, seed=holdout.seed)
     with TrainingSet(rows, roles, encoder=indexed_encoder(roles)) as data:
         logistic, tree, _ = concurrently(
             data.spark,
@@ -182,4 +197,10 @@ def study_patients_unscaled(exports: CsvExports, folder: str) -> DataFrame:
             "roc_auc_raw",
         )
     )
-    return publish(report, f"{folder}/report")
+    report = publish(report, f"{folder}/report")
+    models = {
+        "logistic_plain": FittedClassifier(data.encoding, logistic),
+        "decision_tree_shallow": FittedClassifier(data.encoding, tree),
+    }
+    save_models(data.spark, models, dict(report.select("model", "roc_auc").collect()), folder)
+    return report

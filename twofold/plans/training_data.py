@@ -13,13 +13,14 @@ from twofold.operators.roles import Roles
 from twofold.operators.splitting import FOLD, SEED
 from twofold.plans.validation import stratified_rows
 from twofold.runtime.tasks import concurrently
-from twofold.sources.tables import complete_versions, publish, read_published
+from twofold.sources.tables import complete_versions, publish, read_published, swap_in
 
 
 def write_folds(table: DataFrame, roles: Roles, folder: str, seed: int = SEED) -> DataFrame:
     """Store the labelled rows in ``folder/folds``, one subfolder per fold and -1 for the holdout.
 
-    The other rows go to ``folder/unlabelled``. Returns the stored folds.
+    The other rows go to ``folder/unlabelled``. Both are plain Parquet tables that any reader can
+    open, and a rerun replaces them. Returns the stored folds.
     """
     rows = stratified_rows(table, roles, seed=seed).selectExpr(
         *quoted([*roles.key, *roles.features]),
@@ -28,8 +29,8 @@ def write_folds(table: DataFrame, roles: Roles, folder: str, seed: int = SEED) -
     )
     stored, _ = concurrently(
         table.sparkSession,
-        lambda: publish(rows, f"{folder}/folds", partition_by=["fold"]),
-        lambda: publish(unlabelled(table, roles.label), f"{folder}/unlabelled"),
+        lambda: swap_in(rows, f"{folder}/folds", partition_by=["fold"]),
+        lambda: swap_in(unlabelled(table, roles.label), f"{folder}/unlabelled"),
     )
     return stored
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,22 @@ from twofold.models.boosting import BoostedTrees
 from twofold.models.classifier import FittedClassifier
 from twofold.models.training import TrainingSet
 from twofold.operators.evaluation import evaluate, roc_auc
-from twofold.operators.fits import FULL_FIT
+from twofold.operators.fits import FIT, FULL_FIT
 from twofold.operators.labels import labelled
 from twofold.operators.roles import Roles
-from twofold.operators.splitting import DRAW, FOLD, HOLDOUT, N_FOLDS, SEED, TEST_SHARE, assign_folds
-from twofold.runtime.storage import checkpoint
+from twofold.operators.splitting import (
+    DRAW,
+    FOLD,
+    HOLDOUT,
+    N_FOLDS,
+    SEED,
+    TEST_SHARE,
+    Holdout,
+    assign_folds,
+)
+from twofold.runtime.storage import releasing_checkpoints
 from twofold.runtime.tasks import concurrently
+from twofold.sources.tables import publish
 
 FOLD_FITS = tuple(range(N_FOLDS))
 ALL_FITS = (FULL_FIT, *FOLD_FITS)
@@ -51,14 +61,68 @@ def train_and_score(
     )
 
 
-def score_models(learners: Mapping[str, Learner], data: TrainingSet) -> DataFrame:
-    """Train named learners side by side, and return their unseen scores under ``model``."""
+def fit_and_score(
+    learners: Mapping[str, Learner], data: TrainingSet
+) -> tuple[dict[str, Scorer], DataFrame]:
+    """Train named learners side by side. Returns them, and their unseen scores under ``model``."""
+
+    def run(name: str) -> tuple[Scorer, DataFrame]:
+        scorer = learners[name].train(data)
+        return scorer, named(unseen_scores(scorer, data), name)
 
-    def scores_of(name: str) -> DataFrame:
-        return checkpoint(named(unseen_scores(learners[name].train(data), data), name))
+    scorers, scores = zip(*concurrently(data.spark, *(partial(run, name) for name in learners)))
+    return dict(zip(learners, scorers)), reduce(DataFrame.unionByName, scores)
 
-    scored = concurrently(data.spark, *(partial(scores_of, name) for name in learners))
-    return reduce(DataFrame.unionByName, scored)
+
+def score_models(learners: Mapping[str, Learner], data: TrainingSet) -> DataFrame:
+    """The scores of ``fit_and_score`` alone."""
+    return fit_and_score(learners, data)[1]
+
+
+@releasing_checkpoints()
+def repeat_holdouts(
+    table: DataFrame,
+    roles: Roles,
+    learners: Mapping[str, Learner],
+    shares: Sequence[float],
+    seeds: Sequence[int],
+    folder: str,
+) -> DataFrame:
+    """Compare learners on an unstratified holdout for every ``share`` and ``seed``.
+
+    Each run is a fit with its own encoding, and all share their training passes. ``position`` ranks
+    a run's models by AUC, the first on ties. The held-out ``scores`` and the ``comparison`` are
+    stored in ``folder``. A share that leaves either side without rows raises ``ValueError``.
+    """
+    spark, usable = table.sparkSession, labelled(roles.select(table), roles.label)
+    runs = list(dict.fromkeys(Holdout(share, seed) for share in shares for seed in seeds))
+
+    def split(number: int) -> DataFrame:
+        rows = assign_folds(usable, None, roles.key, runs[number].share, 1, runs[number].seed)
+        return rows.withColumn(FIT, F.lit(number))
+
+    numbers = range(len(runs))
+    rows = reduce(DataFrame.union, concurrently(spark, *(partial(split, n) for n in numbers)))
+    with TrainingSet(rows, roles, numbers) as data:
+        scorers = concurrently(spark, *(partial(own.train, data) for own in learners.values()))
+    settings = {name: [getattr(run, name) for run in runs] for name in ("share", "seed")}
+    held_out = data.left_out().drop(DRAW, FOLD).withColumns(
+        {name: F.expr(f"{literal(values)}[{FIT}]") for name, values in settings.items()}
+    )
+    scores = score_each(dict(zip(learners, scorers)), held_out, "model")
+    scores = publish(scores, f"{folder}/scores")
+
+    listed = f"array_position({literal(list(learners))}, model)"
+    comparison = with_sizes(evaluate(scores, [*settings, "model"])).selectExpr(
+        *settings,
+        "model",
+        f"row_number() OVER (PARTITION BY share, seed ORDER BY roc_auc DESC, {listed}) AS position",
+        f"{usable.count()}L - n_rows AS n_train",
+        "n_rows AS n_test",
+        *CONFUSION_CELLS,
+        *METRICS,
+    )
+    return publish(comparison, f"{folder}/comparison")
 
 
 def named(table: DataFrame, model: str) -> DataFrame:

@@ -17,19 +17,21 @@ from twofold.models.network import NeuralNetwork
 from twofold.models.shallow_tree import ShallowTree
 from twofold.models.svm import KernelSvm
 from twofold.models.training import TrainingSet
-from twofold.operators.cleaning import drop_duplicates
+from twofold.models.wide_logistic import WideLogistic
 from twofold.operators.encoding import indexed_encoder
+from twofold.operators.fits import FULL_FIT
 from twofold.operators.labels import labelled
 from twofold.operators.roles import Roles
 from twofold.plans import explanation, validation
 from twofold.plans.automatic import N_TOP_FEATURES, PRESETS
 from twofold.queries.common import (
+    distinct_passengers,
     fit_survival_model,
     labelled_patients,
     labelled_students,
     output_folder,
 )
-from twofold.runtime.storage import checkpoint
+from twofold.runtime.storage import releasing_checkpoints
 from twofold.runtime.tasks import concurrently
 from twofold.sources.tables import load_table, publish, publish_all, publish_stage
 
@@ -103,7 +105,7 @@ def svm_rbf(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> Dat
 def svm_probability(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The support-vector margins of passengers, with the probabilities that they stand for."""
     learner = KernelSvm(calibrated=True)
-    scored = _train_and_score(_distinct_passengers(spark, sf_dir), PASSENGERS, learner, out_dir)
+    scored = _train_and_score(distinct_passengers(spark, sf_dir), PASSENGERS, learner, out_dir)
     return scored.withColumnRenamed("score", "margin")
 
 
@@ -137,13 +139,16 @@ def decision_tree_shallow(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explanation.tree_rules(spark, classifier.fit(labelled_patients(spark, sf_dir)))
 
 
-def boosting_round_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Loss and AUC for the patients after every 50 of 300 boosting rounds, to see where to stop."""
+def boosting_round_curve(
+    spark: SparkSession, sf_dir: str, rounds: int = 300, every: int = 50
+) -> DataFrame:
+    """The patients' loss and AUC after ``every`` so many boosting rounds, to see when to stop."""
     rows = validation.stratified_rows(load_table(spark, sf_dir, "patients"), PATIENTS)
     with TrainingSet(rows, PATIENTS) as data:
-        return validation.boosting_curve(BoostedTrees(rounds=300), data, every=50)
+        return validation.boosting_curve(BoostedTrees(rounds), data, every)
 
 
+@releasing_checkpoints()
 def feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each slot contributes to a tree and to a forest that predict dropout."""
     with TrainingSet.of_all_rows(labelled_students(spark, sf_dir), STUDENTS) as data:
@@ -166,6 +171,15 @@ def top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explanation.feature_importances(spark, model, N_TOP_FEATURES)
 
 
+def explain_predictions(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each feature's factor in the survival odds of passengers of unknown fate, ticket included."""
+    passengers = distinct_passengers(spark, sf_dir, "ticket")
+    model = WideLogistic(PASSENGERS, wide="ticket").fit(labelled(passengers, PASSENGERS.label))
+    folder = output_folder(spark, out_dir, "explanation")
+    publish(explanation.convergence(spark, model.solution), f"{folder}/convergence")
+    return model.odds_factors(passengers.where(f"{PASSENGERS.label} IS NULL"), PASSENGERS.key)
+
+
 def _train_and_score(
     table: DataFrame, roles: Roles, learner: Learner, out_dir: str | None
 ) -> DataFrame:
@@ -176,23 +190,25 @@ def _train_and_score(
     publish_stage(spark, model, f"{folder}/model")
     if isinstance(learner, NeuralNetwork):
         publish(explanation.network_training(spark, model), f"{folder}/training")
+    if isinstance(learner, KernelSvm):
+        publish(_convergence(spark, model), f"{folder}/convergence")
     return scored
 
 
 def _publish_weights(spark: SparkSession, model: FittedClassifier, out_dir: str | None) -> None:
     tables = {
         "weights": explanation.linear_weights(spark, model),
-        "convergence": explanation.linear_convergence(spark, model),
+        "convergence": _convergence(spark, model),
     }
     publish_all(spark, tables, output_folder(spark, out_dir, "logistic"))
 
 
-def _distinct_passengers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checkpoint(drop_duplicates(PASSENGERS.select(load_table(spark, sf_dir, "passengers"))))
+def _convergence(spark: SparkSession, model: FittedClassifier) -> DataFrame:
+    return explanation.convergence(spark, model.scorer.solutions[FULL_FIT])
 
 
 def _passenger_neighbours(spark: SparkSession, sf_dir: str, learner: Learner) -> DataFrame:
-    passengers = _distinct_passengers(spark, sf_dir)
+    passengers = distinct_passengers(spark, sf_dir)
     model = Classifier(PASSENGERS, learner).fit(labelled(passengers, PASSENGERS.label))
     unknown = model.encoding.encode(passengers.where(f"{PASSENGERS.label} IS NULL"))
     return model.scorer.neighbours(unknown, "passengerid")

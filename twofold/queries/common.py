@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from twofold import datasets
-from twofold.datasets import PATIENTS
+from twofold.datasets import PASSENGERS, PATIENTS
 from twofold.models.classifier import Classifier, FittedClassifier
 from twofold.models.naive_bayes import GaussianNB
+from twofold.operators.cleaning import drop_duplicates
 from twofold.operators.labels import labelled
-from twofold.runtime.storage import new_folder
+from twofold.runtime.storage import checkpoint, new_folder
 from twofold.sources.csv import CsvExports
 from twofold.sources.tables import load_table
 
@@ -36,6 +37,12 @@ def exports_in(spark: SparkSession, sf_dir: str, table: str) -> CsvExports:
     return CsvExports.from_table(load_table(spark, sf_dir, table), EXPORT_FORMATS[table])
 
 
+def distinct_passengers(spark: SparkSession, sf_dir: str, *extra_columns: str) -> DataFrame:
+    """Each passenger once, with id, features and fate."""
+    passengers = load_table(spark, sf_dir, "passengers").select(*PASSENGERS.columns, *extra_columns)
+    return checkpoint(drop_duplicates(passengers))
+
+
 def labelled_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The patients whose one-year outcome is known."""
     return labelled(load_table(spark, sf_dir, "patients"), PATIENTS.label)

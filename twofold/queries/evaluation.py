@@ -9,9 +9,12 @@ from twofold.datasets import CARE_SITUATION, PATIENTS, admissions_with_outcome
 from twofold.functions.scores import CONFUSION_CELLS, METRICS, RATIOS
 from twofold.operators import evaluation, scores
 from twofold.operators.joins import look_up
+from twofold.operators.merging import latest
+from twofold.operators.significance import compare_aucs
 from twofold.operators.splitting import HOLDOUT
 from twofold.plans.validation import with_sizes
 from twofold.queries.common import fit_survival_model
+from twofold.runtime.storage import checkpoint
 from twofold.sources.tables import load_table
 
 _MODEL, _MODEL_AND_FOLD = ["model_id"], ["model_id", "fold"]
@@ -112,5 +115,38 @@ def best_candidate(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def tune_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's threshold with the best F1 in its folds, tested against the default one."""
+    log = _logged(spark, sf_dir)
+    chosen = evaluation.best_thresholds(log.where("fold >= 0"), _MODEL)
+    chosen = checkpoint(chosen.withColumnRenamed("f1", "cv_f1"))
+    held_out = look_up(log.where(f"fold = {HOLDOUT}"), chosen, _MODEL)
+    by_default = evaluation.threshold_metrics(held_out, _MODEL)
+    tuned = held_out.withColumn("prediction", F.expr("INT(score >= threshold)"))
+    return (
+        chosen.join(evaluation.threshold_metrics(tuned, _MODEL).drop("accuracy"), _MODEL, "left")
+        .join(by_default.selectExpr(*_MODEL, "f1 AS default_f1"), _MODEL, "left")
+        .fillna(0)
+    )
+
+
+def winner_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the best model of the folds differs from each other one on shared holdout cases."""
+    means = cv_summary(spark, sf_dir).where("metric = 'roc_auc' AND mean IS NOT NULL")
+    (winner,) = means.selectExpr("min_by(model_id, struct(-mean, model_id))").first()
+    winner_id = F.lit(winner).cast("long")
+    held_out = _logged(spark, sf_dir).where(f"fold = {HOLDOUT}")
+    held_out = held_out.select(*_MODEL, CARE_SITUATION, "score_id", "label", "score")
+    standing = latest(held_out, [*_MODEL, CARE_SITUATION], ["score_id"]).drop("score_id")
+    of_winner = standing.where(F.col("model_id") == winner_id).drop("model_id")
+    cases = (
+        standing.where(F.col("model_id") != winner_id)
+        .withColumnRenamed("score", "model")
+        .join(of_winner.withColumnRenamed("score", "winner"), [CARE_SITUATION, "label"])
+    )
+    compared = compare_aucs(cases, "winner", "model", _MODEL)
+    return compared.select(*_MODEL, winner_id.alias("winner_id"), *compared.columns[1:])
+
+
 def _logged(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.usable_scores(load_table(spark, sf_dir, "model_scores"))

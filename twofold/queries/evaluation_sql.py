@@ -25,7 +25,7 @@ THRESHOLD_METRICS = """
     if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1"""
 
 
-def _metrics(table: str, by: str, score: str = "score") -> str:
+def ranked_metrics(table: str, by: str, score: str = "score") -> str:
     positives, negatives = (f"count({score}) FILTER (label = {label})" for label in (1, 0))
     return f"""
     SELECT {by}, {THRESHOLD_METRICS},
@@ -38,7 +38,7 @@ def _metrics(table: str, by: str, score: str = "score") -> str:
     GROUP BY {by}"""
 
 
-_PER_FOLD = f"{USABLE_SCORES}, per_fold AS ({_metrics('usable', 'model_id, fold')})"
+_PER_FOLD = f"{USABLE_SCORES}, per_fold AS ({ranked_metrics('usable', 'model_id, fold')})"
 
 THRESHOLD_PREDICTION = f"""
     WITH {USABLE_SCORES} SELECT score_id, chance AS positive_probability, prediction FROM decided"""
@@ -91,13 +91,13 @@ CLASSIFICATION_REPORT = f"""
 EVALUATE = f"""
     WITH {USABLE_SCORES}, held_out AS (SELECT * FROM usable WHERE fold = -1)
     SELECT model_id, family, metrics.* EXCLUDE (model_id)
-    FROM ({_metrics("held_out", "model_id", "chance")}) metrics
+    FROM ({ranked_metrics("held_out", "model_id", "chance")}) metrics
     LEFT JOIN model_setups USING (model_id)"""
 
 EVALUATE_BY_CONDITION = f"""
     WITH {USABLE_SCORES},
     diagnosed AS (SELECT * FROM usable LEFT JOIN patients USING ({CARE_SITUATION}))
-    {_metrics("diagnosed", "model_id, diagnosed_condition")}"""
+    {ranked_metrics("diagnosed", "model_id, diagnosed_condition")}"""
 
 EVALUATE_ON_FOLLOWUPS = f"""
     WITH {SCORED_ADMISSIONS}, {OUTCOMES},
@@ -106,7 +106,7 @@ EVALUATE_ON_FOLLOWUPS = f"""
             round(score, 9) AS score
         FROM (SELECT * FROM scored_admissions QUALIFY {IS_CURRENT_ADMISSION})
         JOIN outcomes USING ({CARE_SITUATION}) ANTI JOIN patients USING ({CARE_SITUATION}))
-    {_metrics("reported", "month")}"""
+    {ranked_metrics("reported", "month")}"""
 
 CV_SUMMARY = f"""
     WITH {_PER_FOLD}
@@ -126,3 +126,49 @@ BEST_CANDIDATE = f"""
         model_id, settings, mean_auc, test_auc
     FROM per_model JOIN model_setups USING (model_id) WHERE mean_auc IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY family ORDER BY mean_auc DESC, model_id) = 1"""
+
+TUNE_THRESHOLD = f"""
+    WITH {USABLE_SCORES},
+    tuning AS (FROM usable WHERE fold >= 0),
+    chosen AS (
+        SELECT model_id, threshold,
+            2 * count(*) FILTER (label = 1 AND score >= threshold)
+                / (count(*) FILTER (score >= threshold) + sum(label)) AS cv_f1
+        FROM (SELECT DISTINCT model_id, score AS threshold FROM tuning) JOIN tuning USING (model_id)
+        GROUP BY model_id, threshold
+        QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY cv_f1 DESC, threshold DESC) = 1),
+    held_out AS (FROM chosen LEFT JOIN (FROM usable WHERE fold = -1) USING (model_id)),
+    by_default AS (SELECT model_id, {THRESHOLD_METRICS} FROM held_out GROUP BY model_id),
+    tuned AS (
+        SELECT model_id, threshold, cv_f1, {THRESHOLD_METRICS}
+        FROM (SELECT * REPLACE ((score >= threshold)::INT AS prediction) FROM held_out)
+        GROUP BY model_id, threshold, cv_f1)
+    SELECT tuned.* EXCLUDE (accuracy), by_default.f1 AS default_f1
+    FROM tuned JOIN by_default USING (model_id)"""
+
+WINNER_SIGNIFICANCE = f"""
+    WITH {_PER_FOLD},
+    winner AS (
+        SELECT model_id AS winner_id FROM per_fold WHERE fold >= 0 AND roc_auc IS NOT NULL
+        GROUP BY model_id ORDER BY round(avg(roc_auc), 9) DESC, model_id LIMIT 1),
+    standing AS (
+        SELECT model_id, {CARE_SITUATION} AS id, label, score FROM usable WHERE fold = -1
+        QUALIFY row_number() OVER (PARTITION BY model_id, id ORDER BY score_id DESC) = 1),
+    cases AS (
+        SELECT other.model_id, winner_id, id, label, own.score AS w, other.score AS m
+        FROM winner JOIN standing own ON own.model_id = winner_id
+        JOIN standing other USING (id, label) WHERE other.model_id != winner_id),
+    placed AS (
+        SELECT a.model_id, a.winner_id, a.label,
+            avg(1 + sign(a.w - b.w) * (a.label - b.label)) / 2 AS by_winner,
+            avg(1 + sign(a.m - b.m) * (a.label - b.label)) / 2 AS by_model
+        FROM cases a LEFT JOIN cases b ON a.model_id = b.model_id AND a.label = 1 - b.label
+        GROUP BY a.model_id, a.winner_id, a.id, a.label)
+    SELECT model_id, winner_id,
+        count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+        avg(by_winner) FILTER (label = 1) AS winner_auc,
+        avg(by_model) FILTER (label = 1) AS model_auc,
+        sqrt(var_samp(by_winner - by_model) FILTER (label = 1) / n_positive
+            + var_samp(by_winner - by_model) FILTER (label = 0) / n_negative) AS std_error,
+        abs(winner_auc - model_auc) > 1.96 * std_error AS significant
+    FROM placed GROUP BY model_id, winner_id"""

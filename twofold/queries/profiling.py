@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twofold.datasets import PASSENGER_IDS, PASSENGERS, PATIENT_IDS, PATIENTS, STUDENTS
 from twofold.operators import profiling
+from twofold.operators.drift import population_stability
 from twofold.operators.roles import describe_roles
 from twofold.sources.tables import load_table, small_table
 
@@ -66,3 +67,11 @@ def unseen_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
         PATIENTS.categorical,
         PATIENTS.upper_case,
     )
+
+
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each feature of a month's admissions lies from the training patients."""
+    month = "date_format(received_at, 'yyyy-MM') AS month"
+    admissions = load_table(spark, sf_dir, "admissions").selectExpr("*", month)
+    patients = load_table(spark, sf_dir, "patients")
+    return population_stability(patients, admissions, PATIENTS, by="month")

@@ -9,7 +9,7 @@ from twofold.datasets import (
     PATIENTS,
     STUDENT_FIELDS,
 )
-from twofold.queries.common_sql import VALUE, each, union, upper
+from twofold.queries.common_sql import NUMBER, VALUE, each, union, upper
 
 _IDS = each("'{name}'", [*PASSENGER_IDS, *PATIENT_IDS, "student_id", "record_id"])
 
@@ -66,3 +66,44 @@ UNSEEN_CATEGORIES = f"""
     WITH known AS (SELECT {_UPPER_CASED} FROM patients),
     arrived AS (SELECT {_UPPER_CASED} FROM admissions)
     {_UNSEEN}"""
+
+_TEXT_CELLS = "\nUNION ALL ".join(
+    f"SELECT month, '{name}', {upper(name) if name in PATIENTS.upper_case else name} "
+    "FROM both_tables"
+    for name in PATIENTS.categorical
+)
+
+FEATURE_DRIFT = f"""
+    WITH both_tables AS (
+        SELECT *, 'training' AS month FROM patients
+        UNION ALL BY NAME SELECT *, strftime(received_at, '%Y-%m') AS month FROM admissions),
+    numbers(month, feature, x) AS (
+        {union(f"SELECT month, '{{name}}', {NUMBER} FROM both_tables", PATIENTS.numeric)}),
+    texts(month, feature, x) AS ({_TEXT_CELLS}),
+    cuts AS (
+        SELECT feature, [xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM (
+            SELECT feature, list(x ORDER BY x) AS xs FROM numbers
+            WHERE month = 'training' AND x IS NOT NULL GROUP BY feature)),
+    cells(month, feature, bucket) AS (
+        SELECT month, feature,
+            if(x IS NULL, 'missing', coalesce(len([c FOR c IN cuts IF x > c]), 0)::VARCHAR)
+        FROM numbers LEFT JOIN cuts USING (feature)
+        UNION ALL
+        SELECT month, feature, CASE WHEN x IS NULL THEN 'missing'
+            WHEN bool_or(month = 'training') OVER (PARTITION BY feature, x) THEN '=' || x
+            ELSE 'other' END
+        FROM texts),
+    shares AS (
+        SELECT month, feature, bucket, count(*) AS n,
+            count(*) / sum(count(*)) OVER (PARTITION BY month, feature) AS share
+        FROM cells GROUP BY month, feature, bucket),
+    grid AS (
+        SELECT month, feature, bucket, n, greatest(share, 1e-4) AS a, greatest(earlier, 1e-4) AS p
+        FROM (SELECT DISTINCT month, feature FROM cells WHERE month != 'training')
+        JOIN (SELECT feature, bucket, max(share) FILTER (month = 'training') AS earlier
+            FROM shares GROUP BY feature, bucket) USING (feature)
+        LEFT JOIN shares USING (month, feature, bucket))
+    SELECT month, feature, sum(n)::BIGINT AS n_rows,
+        coalesce(sum(n) FILTER (bucket = 'missing'), 0)::BIGINT AS n_missing,
+        sum((a - p) * ln(a / p)) AS psi
+    FROM grid GROUP BY month, feature"""

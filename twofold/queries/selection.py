@@ -4,23 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from twofold.datasets import CARE_SITUATION, PASSENGERS, PATIENTS, STUDENTS
+from twofold.datasets import CARE_SITUATION, PASSENGERS, PATIENTS, STUDENTS, admissions_with_outcome
 from twofold.functions.scores import CONFUSION_CELLS, METRICS
 from twofold.functions.sql import literal
 from twofold.models.base import Learner
+from twofold.models.classifier import Classifier, FittedClassifier
 from twofold.models.forest import DecisionTree
+from twofold.models.linear import PenalizedLogistic
 from twofold.models.naive_bayes import GaussianNB
 from twofold.models.training import TrainingSet
+from twofold.operators.labels import labelled
+from twofold.operators.merging import upsert
 from twofold.operators.roles import Roles
-from twofold.plans import studies, validation
+from twofold.operators.splitting import FOLD, HOLDOUT
+from twofold.plans import permutation, studies, validation
+from twofold.plans.promotion import promote
 from twofold.plans.search import grid, grid_search
-from twofold.queries.common import labelled_students, output_folder
+from twofold.queries.common import distinct_passengers, labelled_students, output_folder
+from twofold.runtime.storage import checkpoint, releasing_checkpoints
+from twofold.runtime.tasks import concurrently
 from twofold.sources.tables import load_table, publish
 
 
+@releasing_checkpoints()
 def cross_validate(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The dropout metrics of four models in each training fold; the rows' scores are written."""
     names = ("decision_tree", "logistic_l2", "gaussian_nb", "knn")
@@ -39,6 +51,7 @@ def out_of_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.selectExpr(CARE_SITUATION, "label", "fold", "score AS log_odds", "prediction")
 
 
+@releasing_checkpoints()
 def compare_models(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Four models of one-year survival on the same holdout; the rows' scores are written."""
     rows = validation.stratified_rows(load_table(spark, sf_dir, "patients"), PATIENTS)
@@ -76,6 +89,7 @@ def grid_search_mlp(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     return _tune(patients, PATIENTS, studies.NETWORK_GRID, settings, out_dir)
 
 
+@releasing_checkpoints()
 def best_model_refit(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The depth at which a dropout tree validates best, and its holdout metrics after refitting."""
     candidates = grid(DecisionTree(), max_depth=(3, 6, 12))
@@ -86,6 +100,69 @@ def best_model_refit(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     return result.metrics.selectExpr(f"{result.best.learner.max_depth} AS depth", mean_auc, "*")
 
 
+@releasing_checkpoints()
+def repeated_holdout(
+    spark: SparkSession,
+    sf_dir: str,
+    out_dir: str | None = None,
+    shares: Sequence[float] = (0.2, 0.3),
+    seeds: Sequence[int] = (42, 43, 44),
+) -> DataFrame:
+    """Whether a tree, a forest and boosting keep their order on other splits of the passengers."""
+    names = ("decision_tree", "random_forest", "boosted_trees")
+    learners = {name: studies.PASSENGER_MODELS[name] for name in names}
+    passengers, folder = distinct_passengers(spark, sf_dir), output_folder(spark, out_dir, "splits")
+    return validation.repeat_holdouts(passengers, PASSENGERS, learners, shares, seeds, folder)
+
+
+def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The held-out AUC that a logistic model and a network lose when a feature is shuffled."""
+    names = ("logistic_l2", "mlp")
+    rows = validation.stratified_rows(load_table(spark, sf_dir, "patients"), PATIENTS)
+    with TrainingSet(rows, PATIENTS) as data:
+        training = (partial(studies.PATIENT_MODELS[name].train, data) for name in names)
+        models = [FittedClassifier(data.encoding, own) for own in concurrently(spark, *training)]
+    held_out = rows.where(f"{FOLD} = {HOLDOUT}")
+    return permutation.permutation_importance(dict(zip(names, models)), held_out, PATIENTS)
+
+
+@releasing_checkpoints()
+def retrain_and_promote(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, cut_off: date = date(2024, 10, 1)
+) -> DataFrame:
+    """Retrain on reported outcomes, and publish the new model if it beats the current one.
+
+    Both are tested on the new care situations that were received from ``cut_off`` on.
+    """
+    patients, admissions, followups = (
+        load_table(spark, sf_dir, name) for name in ("patients", "admissions", "followups")
+    )
+    reported = admissions_with_outcome(admissions, followups)
+    recent = (F.to_date("received_at") >= cut_off).alias("recent")
+    merged = upsert(
+        patients.select(*PATIENTS.columns, F.lit(False).alias("recent")),
+        reported.select(*PATIENTS.columns, recent),
+        PATIENTS.key,
+    )
+    known = checkpoint(labelled(merged, PATIENTS.label))
+    is_test = "(origin = 'inserted' AND recent)"
+    training = {
+        "current": labelled(patients, PATIENTS.label),
+        "retrained": known.where(f"NOT {is_test}"),
+    }
+    fit = Classifier(PATIENTS, PenalizedLogistic()).fit
+    models = concurrently(spark, *(partial(fit, rows) for rows in training.values()))
+
+    folder = output_folder(spark, out_dir, "promotion")
+    tested = promote(
+        dict(zip(training, models)), known.where(is_test), PATIENTS.label, f"{folder}/model"
+    )
+    sizes = " ".join(f"WHEN '{name}' THEN {rows.count()}L" for name, rows in training.items())
+    sized = tested.selectExpr("model", f"CASE model {sizes} END AS n_train", "* EXCEPT (model)")
+    return publish(sized, f"{folder}/comparison")
+
+
+@releasing_checkpoints()
 def _tune(
     table: DataFrame,
     roles: Roles,

@@ -9,7 +9,13 @@ from twofold.datasets import ADMISSION_ORDER, PATIENT_CSV, PATIENT_FIELDS, PATIE
 from twofold.functions.values import is_binary
 from twofold.queries.common import fit_survival_model, output_folder
 from twofold.sources.csv import FILE, KEPT, REJECTED, STATUS, CsvExports
-from twofold.sources.tables import publish_stage, small_table, table_path
+from twofold.sources.tables import (
+    complete_versions,
+    current_version,
+    publish_stage,
+    small_table,
+    table_path,
+)
 from twofold.streaming import jobs
 from twofold.streaming.feeds import replay
 from twofold.streaming.sinks import catch_up
@@ -38,9 +44,14 @@ def stream_drop_duplicates(
 
 
 def stream_predict(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The current survival prediction of each care situation, from a stream of admissions."""
+    """The current survival prediction of each care situation, from a stream of admissions.
+
+    The model is learnt on the first run in a folder, and every later run uses that one.
+    """
     folder = output_folder(spark, out_dir, "current_predictions")
-    model_path = publish_stage(spark, fit_survival_model(spark, sf_dir), f"{folder}/model")
+    if not complete_versions(spark, f"{folder}/model"):
+        publish_stage(spark, fit_survival_model(spark, sf_dir), f"{folder}/model")
+    model_path = current_version(spark, f"{folder}/model")
     admissions = replay(spark, table_path(sf_dir, "admissions"), folder)
     table = jobs.current_predictions(admissions, model_path, PATIENTS.key, ADMISSION_ORDER, folder)
     return catch_up(table).drop("recorded_at")
@@ -53,6 +64,13 @@ def stream_metrics(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     return catch_up(jobs.daily_metrics(log, folder))
 
 
+def stream_roc_auc(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each model's exact AUC, daily and overall, kept current over a stream of scores."""
+    folder = output_folder(spark, out_dir, "running_aucs")
+    log = replay(spark, table_path(sf_dir, "model_scores"), folder)
+    return catch_up(jobs.running_aucs(log, folder))
+
+
 def stream_feature_moments(
     spark: SparkSession, sf_dir: str, out_dir: str | None = None
 ) -> DataFrame:

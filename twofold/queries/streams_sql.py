@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from twofold.datasets import CARE_SITUATION, PATIENT_FIELDS, PATIENTS
 from twofold.queries.common_sql import IS_CURRENT_ADMISSION, NUMBER, SCORED_ADMISSIONS, union
-from twofold.queries.evaluation_sql import THRESHOLD_METRICS, USABLE_SCORES
+from twofold.queries.evaluation_sql import THRESHOLD_METRICS, USABLE_SCORES, ranked_metrics
 from twofold.queries.loading_sql import judged_records
 from twofold.queries.preparation_sql import DROP_DUPLICATES
 
@@ -26,6 +26,12 @@ STREAM_METRICS = f"""
     WITH {USABLE_SCORES}
     SELECT model_id, scored_at::DATE AS day, {THRESHOLD_METRICS} FROM usable GROUP BY 1, 2"""
 
+STREAM_ROC_AUC = f"""
+    WITH {USABLE_SCORES},
+    twice AS (SELECT *, unnest([scored_at::DATE, NULL]) AS day FROM usable)
+    SELECT model_id, day, tp + fn AS n_positive, tn + fp AS n_negative, roc_auc
+    FROM ({ranked_metrics("twice", "model_id, day")})"""
+
 STREAM_FEATURE_MOMENTS = union(
     f"""
     SELECT '{{name}}' AS feature, count(x) AS n_values, count(*) - count(x) AS n_missing,

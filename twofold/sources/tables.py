@@ -7,6 +7,7 @@ it is about to replace. Old versions are left to the owner's retention policy.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from twofold.runtime.storage import find, write_file
+from twofold.runtime.storage import find, move, write_file
 from twofold.runtime.tasks import concurrently
 
 VERSION = "version"
@@ -72,6 +73,21 @@ def publish(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(table.schema).parquet(path)
 
 
+def swap_in(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``folder`` a plain Parquet table of these rows, for readers that know no versions.
+
+    The rows are written beside it and renamed into place, so a reader never sees two runs together
+    or an unfinished one. An earlier table is kept beside it, under a name that readers skip.
+    """
+    spark, (parent, _, name) = table.sparkSession, folder.rpartition("/")
+    aside = f"{parent or '.'}/_{name}-{uuid.uuid4().hex[:12]}"
+    table.write.parquet(f"{aside}-new", partitionBy=list(partition_by) or None)
+    if find(spark, folder):
+        move(spark, folder, f"{aside}-old")
+    move(spark, f"{aside}-new", folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 def publish_all(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twofold.sources.tables import complete_versions, current_version, next_version
 
+MAX_FILES_PER_BATCH = 1000
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The ``path`` and ``content`` of each file that lands in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 
 
 def replay(spark: SparkSession, path: str, folder: str, n_batches: int = 3) -> DataFrame:
-    """A stored Parquet table as a stream of about ``n_batches`` batches, as in a backfill.
+    """A stored Parquet table as a stream of ``n_batches`` batches or more, as in a backfill.
 
     A batch takes whole files, so a table with too few is copied into more in ``folder/feed``. That
     happens once, so that a resumed job finds the files that its checkpoint names.
@@ -32,6 +35,6 @@ def replay(spark: SparkSession, path: str, folder: str, n_batches: int = 3) -> D
                 table.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
         path = current_version(spark, feed)
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / n_batches), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -12,11 +12,11 @@ from twofold.functions.sql import literal, quoted
 from twofold.functions.values import as_number
 from twofold.models.classifier import FittedClassifier
 from twofold.operators.cleaning import nan_to_null
-from twofold.operators.evaluation import threshold_metrics
+from twofold.operators.evaluation import auc_from_counts, counts_by_score, threshold_metrics
 from twofold.operators.scores import usable_scores
 from twofold.runtime.tasks import ship_package
 from twofold.sources.csv import STATUS, CsvExports
-from twofold.streaming.sinks import AppendedTable, UpsertedTable
+from twofold.streaming.sinks import AppendedTable, SummaryTable, UpsertedTable
 
 
 def ingest_exports(exports: CsvExports, schema: Mapping[str, str], folder: str) -> AppendedTable:
@@ -57,6 +57,19 @@ def daily_metrics(log: DataFrame, folder: str) -> UpsertedTable:
     return UpsertedTable(threshold_metrics(scored, key), folder, key)
 
 
+def running_aucs(log: DataFrame, folder: str) -> SummaryTable:
+    """The exact AUC per ``model_id`` and ``day`` of a score log, and over all days as day null."""
+
+    def summarize(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_positive", "n_negative"))
+        twice = counts.withColumn("day", F.expr("explode(array_distinct(array(day, NULL)))"))
+        return auc_from_counts(twice.groupBy(*key, "score").agg(*sums), key)
+
+    key = ["model_id", "day"]
+    scored = usable_scores(log).withColumn("day", F.to_date("scored_at"))
+    return SummaryTable(scored, folder, lambda batch: counts_by_score(batch, key), summarize)
+
+
 def feature_moments(rows: DataFrame, columns: Sequence[str], folder: str) -> UpsertedTable:
     """Per numeric ``feature``, its counts, ``mean`` and population ``deviation`` so far."""
     cells = ", ".join(f"{literal(name)}, {as_number(name)}" for name in columns)

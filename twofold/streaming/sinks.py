@@ -6,7 +6,7 @@ since the last run and stops, which suits a scheduled job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from twofold.operators.merging import latest
 from twofold.runtime.storage import find, write_file
-from twofold.sources.tables import VERSION, complete_versions, next_version, publish
+from twofold.sources.tables import (
+    VERSION,
+    complete_versions,
+    current_version,
+    next_version,
+    publish,
+    read_published,
+)
 
 CHANGES_PER_SNAPSHOT = 32
 _SNAPSHOT = "_SNAPSHOT"
@@ -93,7 +100,38 @@ class UpsertedTable:
         return live
 
 
-def catch_up(table: AppendedTable | UpsertedTable) -> DataFrame:
+@dataclass(frozen=True)
+class SummaryTable:
+    """A summary that no streaming aggregate can keep, published anew after every batch.
+
+    Each batch is stored once, as what ``condense`` leaves of it, and ``summarize`` reads all those.
+    """
+
+    stream: DataFrame
+    folder: str
+    condense: Callable[[DataFrame], DataFrame]
+    summarize: Callable[[DataFrame], DataFrame]
+
+    def writer(self) -> DataStreamWriter:
+        """The query that keeps the table current, not yet started."""
+        writer = self.stream.writeStream.foreachBatch(self._add)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+
+    def read(self) -> DataFrame:
+        """The summary of all batches so far."""
+        spark = self.stream.sparkSession
+        if complete_versions(spark, f"{self.folder}/rows"):
+            return read_published(spark, f"{self.folder}/rows")
+        return self.summarize(self.condense(spark.createDataFrame([], self.stream.schema)))
+
+    def _add(self, batch: DataFrame, number: int) -> None:
+        spark = self.stream.sparkSession
+        publish(self.condense(batch), f"{self.folder}/batches/{number}")
+        paths = [current_version(spark, own) for own in find(spark, f"{self.folder}/batches/*")]
+        publish(self.summarize(spark.read.parquet(*paths)), f"{self.folder}/rows")
+
+
+def catch_up(table: AppendedTable | UpsertedTable | SummaryTable) -> DataFrame:
     """Process all that has arrived, resuming where the last run stopped, and read the table."""
     table.writer().trigger(availableNow=True).start().awaitTermination()
     return table.read()
