@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of the documents.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from twofold.llm.jaccard import drop_near_duplicates
 from twofold.llm.line_rules import LineRules
 from twofold.llm.packing import GeneticPacker, cut_pieces
 from twofold.llm.substrings import drop_repeats
+from twofold.runtime.session import start_session
 from twofold.runtime.storage import Scratch, new_folder
 from twofold.sources.tables import load_table
 
@@ -65,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
             docs = scratch.store(stage(spark, docs, sf_dir))
         last(spark, docs, sf_dir).write.parquet(out)
     return spark.read.parquet(out)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session(), options.tables, options.out)
