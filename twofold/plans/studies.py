@@ -8,7 +8,6 @@ the models that it tested on the holdout; see ``score_with_saved``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
