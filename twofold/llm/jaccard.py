@@ -27,7 +27,8 @@ from twofold.llm.words import LOWER_CASE, hash_spans, split_words
 from twofold.runtime.storage import Scratch, checkpoint
 
 _PROFILE = (
-    "doc_id long, size long, min_shared long, set_key binary, group_key binary, prefix array<long>"
+    "doc_id long, size long, length long, min_shared long, set_key binary, group_key binary, "
+    "prefix array<long>"
 )
 # One in so many of the shingles that similar sets must share lengthens the prefix.
 _PREFIX_EXTENSION = 16
@@ -113,6 +114,7 @@ class _Shingling:
         return {
             "doc_id": chunk["doc_id"],
             "size": sizes,
+            "length": lengths,
             "min_shared": min_shared,
             "set_key": digests(sizes),
             "group_key": digests(lengths),
@@ -271,9 +273,8 @@ class _GroupedJoin:
 
 def _index(leaders: DataFrame, crowded: DataFrame) -> DataFrame:
     """The entries through which two groups, or two members of a crowded group, can still meet."""
-    group = [F.col("doc_id").alias("group"), "size", F.size("prefix").alias("length")]
-    postings = leaders.select(*group, "min_shared", "prefix")
-    postings = postings.withColumn("shingle", F.explode("prefix")).drop("prefix")
+    group = [F.col("doc_id").alias("group"), "size", "length"]
+    postings = leaders.select(*group, "min_shared", F.explode("prefix").alias("shingle"))
     commonest_first = Window.partitionBy("group").orderBy(
         F.desc_nulls_first("n_rows"), F.desc("shingle")
     )
@@ -283,9 +284,7 @@ def _index(leaders: DataFrame, crowded: DataFrame) -> DataFrame:
         .where("rest >= min_shared")
         .drop("min_shared", "n_rows")
     )
-    own = crowded.select(
-        *group, F.xxhash64("group_key").alias("shingle"), F.size("prefix").alias("rest")
-    )
+    own = crowded.select(*group, F.expr("xxhash64(group_key) AS shingle"), F.expr("length AS rest"))
     return shared.unionByName(own)
 
 
