@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BYTES_PER_CALL = 2**22
 _job_checkpoints: ContextVar[list[DataFrame]] = ContextVar("job_checkpoints")
 
@@ -78,9 +79,17 @@ class Scratch:
         _delete(self._spark, self._folder)
 
     def store(self, table: DataFrame) -> DataFrame:
-        """Compute ``table`` once as Parquet, which survives the loss of any executor."""
-        path = f"{self._folder}/{next(self._numbers)}"
-        table.write.parquet(path)
+        """Compute ``table`` once as Parquet, which survives the loss of any executor.
+
+        The shuffle files behind it are freed at once, and not at some later garbage collection.
+        """
+        path, settings = f"{self._folder}/{next(self._numbers)}", self._spark.conf
+        usual = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            table.write.parquet(path)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, usual)
         return self._spark.read.schema(table.schema).parquet(path)
 
 
