@@ -34,7 +34,7 @@ SolverKey = tuple[int, Hashable]
 
 # A task whose input is less than one TCP segment waits 40 ms for a delayed acknowledgement. This
 # entry of no fit fills a segment, and compresses to nothing in the cache.
-_FILLER = ((None, None), bytes(2**16))
+_FILLER = [((None, None), bytes(2**16))]
 
 
 def add(left: Any, right: Any) -> Any:
@@ -49,12 +49,13 @@ def add(left: Any, right: Any) -> Any:
 class Blocks:
     """Cached values by ``(fit, shard)``. A lost executor's share is recomputed from its lineage.
 
+    Entries are cached in parcels, which are lists, so that what they share is stored only once.
     Each method calls ``kernel(value, arguments[fit])`` in tasks and skips the other fits.
     """
 
-    def __init__(self, spark: SparkSession, values: RDD, sharding: Sharding):
+    def __init__(self, spark: SparkSession, parcels: RDD, sharding: Sharding):
         self._spark, self.sharding = spark, sharding
-        self._values = _cached(values)
+        self._values = _cached(parcels)
         self._superseded: list[RDD] = []
         self._checkpoints: list[RDD] = []
         self._n_updates = 0
@@ -72,12 +73,12 @@ class Blocks:
 
     def map(self, kernel: Kernel, arguments: Mapping[int, Any]) -> Blocks:
         """A cached copy with new values."""
-        return Blocks(self._spark, self._apply(kernel, _pickled(arguments)), self.sharding)
+        return Blocks(self._spark, self._apply(_renew, kernel, _pickled(arguments)), self.sharding)
 
     def update(self, kernel: Kernel, arguments: Mapping[int, Any]) -> None:
         """Replace the values, now and then cutting the lineage with a reliable checkpoint."""
         self._superseded.append(self._values)
-        self._values = _cached(self._apply(kernel, _pickled(arguments)))
+        self._values = _cached(self._apply(_renew, kernel, _pickled(arguments)))
         self._n_updates += 1
         if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
             shared_folder(self._spark)
@@ -89,11 +90,11 @@ class Blocks:
         """The kernel's results by ``(fit, shard)``, to be consumed inside the ``with`` block."""
         payload = _pickled(arguments)
         if sum(map(len, payload.values())) <= MAX_CLOSURE_BYTES:
-            yield self._apply(kernel, payload)
+            yield self._apply(_run, kernel, payload)
         else:
             shared = self._values.context.broadcast(payload)
             try:
-                yield self._apply(kernel, shared)
+                yield self._apply(_run, kernel, shared)
             finally:
                 shared.destroy()
         self._release_superseded(kept_checkpoints=1)
@@ -141,8 +142,8 @@ class Blocks:
             by_fit = self.total(kernel, requests) if requests else {}
             totals = {(fit, name): by_fit[fit][name] for fit in by_fit for name in by_fit[fit]}
 
-    def _apply(self, kernel: Kernel, payload: Payload) -> RDD:
-        return self._values.mapPartitionsWithIndex(functools.partial(_run, kernel, payload))
+    def _apply(self, task: Callable, kernel: Kernel, payload: Payload) -> RDD:
+        return self._values.mapPartitionsWithIndex(functools.partial(task, kernel, payload))
 
     def _release_superseded(self, kept_checkpoints: int) -> None:
         while self._superseded:
@@ -161,14 +162,18 @@ def _pickled(arguments: Mapping[int, Any]) -> dict[int, bytes]:
     return {fit: pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for fit, value in arguments.items()}
 
 
-def _run(kernel: Kernel, payload: Payload, _: int, items: Iterable) -> Iterator:
+def _run(kernel: Kernel, payload: Payload, _: int, parcels: Iterable) -> Iterator:
     _settle_worker()
     arguments = payload.value if isinstance(payload, Broadcast) else payload
-    for (fit, shard), value in items:
+    for (fit, shard), value in itertools.chain.from_iterable(parcels):
         if fit in arguments:
             yield (fit, shard), kernel(value, pickle.loads(arguments[fit]))
 
 
+def _renew(kernel: Kernel, payload: Payload, task: int, parcels: Iterable) -> Iterator:
+    return filter(None, (list(_run(kernel, payload, task, [parcel])) for parcel in parcels))
+
+
 @functools.cache
 def _settle_worker() -> None:
     """Spare the imported modules the garbage collection that follows every task: it takes 50 ms."""

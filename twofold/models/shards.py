@@ -6,7 +6,8 @@ import itertools
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,25 +15,67 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.models.matrix import Matrix, groups_of, matrices_by_fit
-from twofold.operators.encoding import CODES, NUMBERS, Layout
+from twofold.models.matrix import LARGEST_NUMBER, Matrix, from_lists, groups_of
+from twofold.operators.encoding import CODES, Encoding, Layout
 from twofold.operators.fits import FIT
 from twofold.operators.splitting import DRAW
 from twofold.runtime.tasks import ship_package
 
+RAW_NUMBERS = "_raw_numbers"
+
 MAX_SHARD_CELLS = 2**22
 ROWS_WORTH_A_TASK = 2500
 FAN_IN = 16
 MIN_TASKS_PER_CORE = 4
 
 
+@dataclass(frozen=True)
+class Scaler:
+    """One fit's slots, the raw ``columns`` behind its numbers, and their fill, center and scale."""
+
+    layout: Layout
+    columns: np.ndarray
+    states: np.ndarray
+
+    @classmethod
+    def of(cls, encoding: Encoding, fit: int) -> Scaler:
+        """What a task needs in order to encode numbers exactly as ``encoding`` does."""
+        scalings = [encoding.numbers.scaling(name, fit) for name in encoding.numbers.scalings]
+        states = np.array([astuple(scaling) for scaling in scalings if scaling]).reshape(-1, 3)
+        return cls(encoding.layout(fit), np.flatnonzero(list(map(bool, scalings))), states.T)
+
+    def numbers(self, raw: np.ndarray) -> np.ndarray:
+        """The numeric slots of raw rows in which NaN stands for a missing value."""
+        values, (fills, centers, scales) = raw.take(self.columns, axis=1), self.states
+        np.copyto(values, fills, where=np.isnan(values))
+        values -= centers
+        values /= scales
+        return values.clip(-LARGEST_NUMBER, LARGEST_NUMBER, out=values)
+
+
 @dataclass(frozen=True)
 class Block:
-    """The rows of one fit in one shard, in the order of their draws."""
+    """The rows of one fit in one shard, in the order of their draws.
+
+    All fits of a shard share one array of ``raw`` numbers. Each keeps only the ``places`` of its
+    own rows there, and scales them when its matrix is read.
+    """
 
     shard: int
-    matrix: Matrix
+    raw: np.ndarray
+    places: np.ndarray
+    codes: np.ndarray
     labels: np.ndarray
+    scaler: Scaler
+
+    @cached_property
+    def matrix(self) -> Matrix:
+        """The rows as the fit encodes them."""
+        numbers = self.scaler.numbers(self.raw.take(self.places, axis=0))
+        return Matrix(numbers, self.codes.astype(np.int32), self.scaler.layout)
+
+
+Entry = tuple[tuple[int, int], Block]
 
 
 @dataclass(frozen=True)
@@ -62,29 +105,38 @@ class Sharding:
         dealt = rows.repartitionById(n_tasks, task)
         return dealt.sortWithinPartitions(F.expr(self._shard)) if n_tasks < self.n_shards else dealt
 
-    def pack(self, arranged: DataFrame, layouts: Mapping[int, Layout]) -> RDD:
-        """The blocks, by ``(fit, shard)``, of arranged and encoded rows with a ``label``."""
-        spark = arranged.sparkSession
+    def pack(self, arranged: DataFrame, scalers: Mapping[int, Scaler]) -> RDD:
+        """The blocks of arranged rows with raw numbers, codes and a ``label``.
+
+        They come in parcels: lists of ``((fit, shard), block)`` that share their raw numbers.
+        """
+        spark, fits = arranged.sparkSession, sorted(scalers)
         ship_package(spark)
-        blocks = (
-            arranged.selectExpr(f"{self._shard} AS shard", FIT, DRAW, NUMBERS, CODES, "label")
-            .mapInArrow(lambda batches: _pack(batches, layouts), "entry BINARY")
-            .rdd.map(lambda row: pickle.loads(row.entry))
-        )
-        n_tasks = min(spark.sparkContext.defaultParallelism, self.n_shards * len(layouts))
-        if n_tasks <= self.n_shards:
-            return blocks
         # With fewer shards than cores, the fits of one shard go to different tasks.
-        return blocks.partitionBy(n_tasks, lambda key: key[0] * self.n_shards + key[1])
+        n_blocks = self.n_shards * len(fits)
+        n_tasks = max(self.n_shards, min(spark.sparkContext.defaultParallelism, n_blocks))
+
+        def task_of(entry: Entry) -> int:
+            fit, shard = entry[0]
+            return (shard * len(fits) + fits.index(fit)) * n_tasks // n_blocks
+
+        def wrap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for task, parcel in itertools.groupby(_entries(batches, scalers), task_of):
+                yield pa.record_batch({"parcel": [pickle.dumps((task, list(parcel)))]})
+
+        parcels = (
+            arranged.selectExpr(f"{self._shard} AS shard", FIT, DRAW, RAW_NUMBERS, CODES, "label")
+            .mapInArrow(wrap, "parcel BINARY")
+            .rdd.map(lambda row: pickle.loads(row.parcel))
+        )
+        return (parcels.partitionBy(n_tasks, int) if n_tasks > self.n_shards else parcels).values()
 
     @property
     def _shard(self) -> str:
         return f"pmod(hash({DRAW}), {self.n_shards})"
 
 
-def _pack(
-    batches: Iterable[pa.RecordBatch], layouts: Mapping[int, Layout]
-) -> Iterator[pa.RecordBatch]:
+def _entries(batches: Iterable[pa.RecordBatch], scalers: Mapping[int, Scaler]) -> Iterator[Entry]:
     pieces = (
         (shard, batch.slice(rows[0], len(rows)))
         for batch in batches
@@ -93,6 +145,21 @@ def _pack(
     for shard, own in itertools.groupby(pieces, key=lambda piece: piece[0]):
         rows = pa.Table.from_batches([piece for _, piece in own]).sort_by(DRAW)
         labels = np.asarray(rows["label"], np.int8)
-        for fit, places, matrix in matrices_by_fit(rows[FIT], rows[NUMBERS], rows[CODES], layouts):
-            entry = (fit, shard), Block(shard, matrix, labels[places])
-            yield pa.record_batch({"entry": [pickle.dumps(entry)]})
+        raw, places = _without_repeats(_cells(rows[RAW_NUMBERS]))
+        codes = _cells(rows[CODES])
+        codes = codes.astype(np.min_scalar_type(-1 - codes.max(initial=0)))
+        for fit, mine in groups_of(np.asarray(rows[FIT])):
+            block = Block(shard, raw, places[mine], codes[mine], labels[mine], scalers[fit])
+            yield (fit, shard), block
+
+
+def _cells(lists: pa.ChunkedArray) -> np.ndarray:
+    return from_lists(lists, len(lists[0]))
+
+
+def _without_repeats(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each run of identical rows, and every row's place among those."""
+    bits = raw.view(np.int64)
+    is_new = np.append(True, (bits[1:] != bits[:-1]).any(axis=1))
+    places = is_new.cumsum() - 1
+    return raw[is_new], places.astype(np.min_scalar_type(places[-1]))

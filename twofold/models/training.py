@@ -6,14 +6,15 @@ import copy
 import math
 import threading
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.sql import quote, quoted
-from twofold.functions.values import is_binary
+from twofold.functions.sql import array_of, quote, quoted
+from twofold.functions.values import as_number, is_binary
 from twofold.models.blocks import Blocks
-from twofold.models.shards import Sharding
+from twofold.models.shards import RAW_NUMBERS, Scaler, Sharding
 from twofold.operators.encoding import CODES, NUMBERS, Encoder, Encoding, standard_encoder
 from twofold.operators.fits import FIT, FULL_FIT, left_out_rows, seen_rows
 from twofold.operators.roles import Roles
@@ -113,17 +114,20 @@ class TrainingSet:
         n_cores = self.spark.sparkContext.defaultParallelism
         n_rows = max(map(self.n_rows, (FULL_FIT, *self.fits)))
         sharding = Sharding.of(n_rows, len(self.roles.features), n_cores)
+        raw = array_of(map(as_number, self.encoding.numbers.scalings), "DOUBLE")
+        encode = partial(self._encode, numbers=f"{raw} AS {RAW_NUMBERS}")
         if self.encoding.categories.entries is None:
             # Encoding is a projection, so a row is shuffled once however many fits use it.
-            arranged = self._encode(seen_rows(sharding.arrange(self.rows), self.fits))
+            arranged = encode(seen_rows(sharding.arrange(self.rows), self.fits))
         else:
-            arranged = sharding.arrange(self.seen())
-        return Blocks(self.spark, sharding.pack(arranged, self.layouts), sharding)
+            arranged = sharding.arrange(encode(seen_rows(self.rows, self.fits)))
+        scalers = {fit: Scaler.of(self.encoding, fit) for fit in self.fits}
+        return Blocks(self.spark, sharding.pack(arranged, scalers), sharding)
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
+    def _encode(self, rows: DataFrame, numbers: str = NUMBERS) -> DataFrame:
         label = f"CAST({quote(self.roles.label)} AS INT) AS label"
         return self.encoding.encode(rows, self.fits).selectExpr(
-            *quoted(self.roles.key), DRAW, FOLD, FIT, NUMBERS, CODES, label
+            *quoted(self.roles.key), DRAW, FOLD, FIT, numbers, CODES, label
         )
 
     def _count_classes(self) -> dict[tuple, int]:
