@@ -34,6 +34,10 @@ LAYOUTS = [
     f'<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{BODY}</div>'
     '<div class="x3">© Valley Post. All rights reserved. <a href="/p">Privacy</a></div>',
     f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}</table>",
+    f'<html class="has-sidebar"><cookie-banner>{REMARK}</cookie-banner><article>{BODY}'
+    f"<video>{REMARK}</video><reader-comments>{REMARK}</reader-comments></article>",
+    '<article><h1>{}</h1><p>{}<span hidden>Close</span></p><span class="ad"><span>Boots</span> at '
+    "half price, this week only.</span><h2>{}</h2><p>{}</p></article>".format(*ARTICLE),
 ]
 
 
@@ -52,8 +56,13 @@ def model(spark, small):
         ("a<div class=", ["a"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
+        ("<p>a <b hidden>x<b>y</b><br><br>z</b>b<i style=display:none>x<p>c", ["a b", "c"]),
+        ("<p>a<img hidden> b<i hidden /> c <video><source>no player</video>d", ["a b c d"]),
+        ('<p><span class="tags">a</span> b</p><div>c <a class="share">d</a> e', ["a b", "c d e"]),
+        ('<div> <span class="ad">a</span> b <span class="text">c</span></div>', ["a", "b c"]),
+        ("<p>a" + "<b hidden>" * 20_000 + "x" + "</b>" * 20_000 + "b", ["ab"]),
     ],
-    ids=range(7),
+    ids=range(12),
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts

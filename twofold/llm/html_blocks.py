@@ -8,7 +8,7 @@ from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
-# The elements that start and end a block. Any other tag is inline.
+# The elements that always start and end a block.
 BLOCK_TAGS = (
     "address article aside blockquote body button caption center dd details dialog div dl dt "
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header label legend li main menu nav "
@@ -40,6 +40,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
+_TELLING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -60,6 +61,10 @@ _IMPLIED_ENDS = {
 }
 # Elements that only shape text, so that their blocks count towards the region around them.
 _PROSE_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+# Elements without an end tag, and those whose content shows only where they are not supported.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_FALLBACK_TAGS = frozenset("audio canvas datalist noembed noframes object video".split())
+_CONTENT, _HIDDEN = 1 << ROLES.index("content"), 1 << ROLES.index("hidden")
 
 
 class Block(NamedTuple):
@@ -90,67 +95,124 @@ def leaf_blocks(page: str) -> list[Block]:
 
     ``region`` numbers the container that a block lies in, and ``shared_depth`` is the depth of the
     deepest element that also holds the block before. One line break is a blank; two end a block.
+
+    An inline or custom element that stands between blocks and is named as page furniture, such as
+    ``<cookie-banner>``, counts as a ``div``. Within a block, hidden elements are left out.
     """
-    parts = _MARKUP.split(page)
-    tags = zip([*parts[2::5], "/"], [*parts[3::5], "body"], [*parts[4::5], ""], [*parts[5::5], ""])
-    path, n_open = [_Element("", 0, 0, 0, 0, 0)], Counter()
-    blocks, pending = [], [parts[0].removeprefix("﻿")]
-    link_chars = shared_depth = 0
-    in_link = after_break = False
-    for number, (closing, name, attributes, text) in enumerate(tags, start=1):
-        name = name and name.lower()
-        if name in _TAG_BITS or name == "hr" or (name == "br" and after_break):
-            if pending and (words := "".join(map(_unescape, pending)).split()):
-                blocks.append(
-                    Block(" ".join(words), link_chars, *path[-1][1:], len(path), shared_depth)
-                )
-                shared_depth = len(path)
-            pending, link_chars = [], 0
+    parts, reader = _MARKUP.split(page), _Reader()
+    reader.add_text(parts[0].removeprefix("\ufeff"))
+    for closing, name, attributes, text in zip(*(parts[first::5] for first in range(2, 6))):
+        if closing:
+            reader.end_tag(name.lower())
+        elif name:
+            reader.start_tag(name.lower(), attributes)
+        if text:
+            reader.add_text(text)
+    reader.end_block()
+    return reader.blocks
+
+
+class _Reader:
+    """The blocks so far, the open containers, and the text of the block that is being read."""
+
+    def __init__(self):
+        self.blocks: list[Block] = []
+        self._path, self._n_open = [_Element("", 0, 0, 0, 0, 0)], Counter()
+        self._pending: list[str] = []
+        self._hidden: list[str] = []
+        self._link_chars = self._shared_depth = self._n_regions = 0
+        self._in_link = self._after_break = False
+
+    def add_text(self, text: str) -> None:
+        has_words = bool(text.strip())
+        if not self._hidden and (has_words or self._pending):
+            self._pending.append(text)
+            self._link_chars += self._in_link * len(text)
+            self._after_break &= not has_words
+
+    def start_tag(self, name: str, attributes: str) -> None:
         if name in _TAG_BITS:
-            if closing and n_open[name]:
-                while path[-1].name != name:
-                    n_open[path.pop().name] -= 1
-                n_open[path.pop().name] -= 1
-                in_link = False
-            while not closing and path[-1].name in _IMPLIED_ENDS.get(name, ("p",)):
-                n_open[path.pop().name] -= 1
-            shared_depth = min(shared_depth, len(path))
-            if not closing:
-                path.append(_child(path[-1], name, attributes, number))
-                n_open[name] += 1
-        elif name == "a":
-            in_link = not closing and "href" in attributes.lower()
+            self.end_block()
+            while self._path[-1].name in _IMPLIED_ENDS.get(name, ("p",)):
+                self._leave()
+            self._enter(name, _roles(name, attributes))
+        elif name == "hr" or (name == "br" and self._after_break and not self._hidden):
+            self.end_block()
         elif name == "br":
-            pending.append(" ")
-        after_break = name == "br" and not text.strip()
-        if text:
-            pending.append(text)
-            link_chars += in_link * len(text)
-    return blocks
-
-
-def _child(parent: _Element, name: str, attributes: str, number: int) -> _Element:
-    tag, roles = _TAG_BITS[name], _roles(name, attributes)
-    return _Element(
-        name,
-        tag,
-        parent.path_tags | tag,
-        roles or parent.nearest_roles,
-        parent.path_roles | roles,
-        parent.region if name in _PROSE_TAGS else number,
-    )
+            self.add_text(" ")
+        elif name not in _VOID_TAGS and not attributes.endswith("/"):
+            self._start_inline(name, _roles(name, attributes) & ~_CONTENT)
+        if name == "a":
+            self._in_link = "href" in attributes.lower()
+        self._after_break = name == "br"
+
+    def end_tag(self, name: str) -> None:
+        if name in ("br", "hr"):
+            return self.start_tag(name, "")
+        if self._hidden and name == self._hidden[-1]:
+            self._hidden.pop()
+        elif self._n_open[name]:
+            self.end_block()
+            while self._leave() != name:
+                pass
+            self._in_link = False
+        elif name in _TAG_BITS:
+            self.end_block()
+        self._in_link &= name != "a"
+        self._after_break = False
+
+    def end_block(self) -> None:
+        if self._pending and (words := "".join(map(_unescape, self._pending)).split()):
+            place = *self._path[-1][1:], len(self._path), self._shared_depth
+            self.blocks.append(Block(" ".join(words), self._link_chars, *place))
+            self._shared_depth = len(self._path)
+        self._pending, self._hidden, self._link_chars = [], [], 0
+
+    def _start_inline(self, name: str, roles: int) -> None:
+        """Inner elements of the same name are treated like the outer one, so that ends match."""
+        stands_alone = not self._pending and self._path[-1].name not in _PROSE_TAGS
+        if self._hidden:
+            self._hidden += [name] * (name == self._hidden[-1])
+        elif self._n_open[name] or (roles and stands_alone):
+            self.end_block()
+            self._enter(name, roles)
+        elif roles & _HIDDEN:
+            self._hidden.append(name)
+
+    def _enter(self, name: str, roles: int) -> None:
+        parent, tag = self._path[-1], _TAG_BITS.get(name, _TAG_BITS["div"])
+        self._n_regions += 1
+        self._n_open[name] += 1
+        self._path.append(
+            _Element(
+                name,
+                tag,
+                parent.path_tags | tag,
+                roles or parent.nearest_roles,
+                parent.path_roles | roles,
+                parent.region if name in _PROSE_TAGS else self._n_regions,
+            )
+        )
+
+    def _leave(self) -> str:
+        name = self._path.pop().name
+        self._n_open[name] -= 1
+        self._shared_depth = min(self._shared_depth, len(self._path))
+        return name
 
 
 @lru_cache(maxsize=1024)
 def _roles(name: str, attributes: str) -> int:
-    # The classes of the body describe the page's layout, such as "has-sidebar", and not a region.
-    if name == "body":
+    # The classes of the page describe its layout, such as "has-sidebar", and not a region.
+    if name in ("html", "body"):
         return 0
+    if attributes and not _TELLING.search(attributes):
+        return _roles(name, "")
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join([name, *(values.get(key, "") for key in ("class", "id", "role"))])
     roles = sum({_ROLE_BITS.get(word.lower(), 0) for word in _NAME_PART.findall(names)})
-    hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    return roles | bool(hidden) << ROLES.index("hidden")
+    is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
+    return roles | _HIDDEN if is_hidden or name in _FALLBACK_TAGS else roles
 
 
 def _unescape(text: str) -> str:
