@@ -5,6 +5,7 @@ import pytest
 from tests.support import rows
 from twofold.operators import cleaning, labels, roles
 from twofold.operators.merging import latest
+from twofold.operators.merging import upsert
 from twofold.plans.training_data import merge_into
 from twofold.queries import preparation
 from twofold.sources.tables import read_published
@@ -96,6 +97,18 @@ def test_merging_again_changes_nothing(spark, folder):
     assert rows(merge_into(folder, changes, ["id"], initial)) == expected
 
 
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_untouched_rows_bypass_the_shuffle_when_changes_are_few(spark, monkeypatch, limit):
+    monkeypatch.setattr("twofold.operators.joins.MAX_BROADCAST_BYTES", limit)
+    table = spark.createDataFrame([("a", 1), ("b", 2), ("n", None)], "v STRING, id INT")
+    changes = spark.createDataFrame([(2, None), (3, "c")], "id INT, v STRING")
+    merged = upsert(table, changes, ["id"])
+    expected = [(None, "n", "kept"), (1, "a", "kept"), (2, None, "updated"), (3, "c", "inserted")]
+    assert list(map(tuple, merged.orderBy("id").collect())) == expected
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert ("LeftAnti, BuildRight" in plan) == (limit > 0)
+
+
 def test_empty_columns_are_left_out_of_the_written_table(spark, small, folder):
     report = preparation.drop_all_null_columns(spark, small, folder).collect()
     written = read_published(spark, f"{folder}/patients")

@@ -33,7 +33,7 @@ def look_up(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame
     The entries are broadcast if they are measured to be small. Otherwise both sides are shuffled,
     with the hot keys of ``rows`` spread over several tasks.
     """
-    if _size_in_bytes(entries) <= MAX_BROADCAST_BYTES:
+    if fits_a_broadcast(entries):
         return rows.join(F.broadcast(entries), list(on), "left")
     rows, entries = salt_hot_keys(rows, entries, on, ROWS_PER_JOIN_GROUP)
     return rows.join(entries, [*on, _SALT], "left").drop(_SALT)
@@ -105,7 +105,9 @@ def salt_hot_keys(
     )
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def fits_a_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table of scalar columns is small enough to send to every executor."""
     texts = [quote(name) for name, kind in table.dtypes if kind in ("string", "binary")]
     sizes = [f"{8 * (len(table.columns) + 2)}L", *(f"nvl(octet_length({t}), 0)" for t in texts)]
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    (n_bytes,) = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
+    return n_bytes <= MAX_BROADCAST_BYTES

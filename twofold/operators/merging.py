@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.sql import quoted
+from twofold.operators.joins import fits_a_broadcast
+from twofold.runtime.storage import checkpoint
 
 
 def latest(table: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,9 +30,21 @@ def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
 
     ``origin`` tells how a row relates to the table as it first was: 'kept', 'updated' or
     'inserted'. Merging the same changes again changes nothing.
+
+    If the changed keys are measured to fit a broadcast, only the rows that they name are shuffled,
+    however large the table is. Otherwise all rows are.
     """
     if "origin" not in table.columns:
         table = table.selectExpr("*", "'kept' AS origin")
+    changes = checkpoint(changes)
+    keys = changes.select(*quoted(key))
+    if not fits_a_broadcast(keys):
+        return _replace_rows(table, changes, key)
+    named, others = (table.join(F.broadcast(keys), list(key), how) for how in ("semi", "anti"))
+    return _replace_rows(named, changes, key).unionByName(others)
+
+
+def _replace_rows(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     values = ", ".join(quoted(name for name in table.columns if name not in (*key, "origin")))
     old = table.selectExpr(*quoted(key), f"struct({values}) AS _old", "origin")
     new = changes.selectExpr(*quoted(key), f"struct({values}) AS _new")
