@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from twofold.functions.sql import literal, quote, quoted
 from twofold.models.classifier import FittedClassifier
-from twofold.operators.evaluation import roc_auc
 from twofold.operators.ordering import with_position
 from twofold.operators.roles import Roles
 from twofold.operators.splitting import DRAW, SEED, with_draw
-from twofold.plans.validation import named
+from twofold.plans.bulk_auc import band_limits, roc_auc_by_series
+
+VARIANTS_PER_TASK = 2**23
 
 # Equal rows must tie, although their scores can differ in the last bits between batches.
 _STEADY_SCORE = "rint(score * 1e10) AS score"
@@ -33,9 +34,7 @@ def permutation_importance(
     ``baseline_auc`` over the repeats. ``position`` ranks a model's features, ties by name.
     """
     variants = shuffled_variants(labelled, roles, n_repeats, seed)
-    columns = "_feature AS feature", "_repeat", f"{quote(roles.label)} AS label", _STEADY_SCORE
-    scores = [named(m.transform(variants).selectExpr(*columns), n) for n, m in models.items()]
-    aucs = roc_auc(reduce(DataFrame.union, scores), ["model", "feature", "_repeat"])
+    aucs = _variant_aucs(models, labelled, variants, roles, n_repeats)
     of_model = Window.partitionBy("model")
     unshuffled = F.expr("max(IF(feature IS NULL, roc_auc, NULL))").over(of_model)
     position = F.row_number().over(of_model.orderBy(F.desc("importance"), "feature"))
@@ -53,6 +52,29 @@ def permutation_importance(
     )
 
 
+def _variant_aucs(
+    models: Mapping[str, FittedClassifier],
+    labelled: DataFrame,
+    variants: DataFrame,
+    roles: Roles,
+    n_repeats: int,
+) -> DataFrame:
+    """The AUC per ``model``, ``feature`` and repeat, which together are numbered as a series."""
+    features, per_model = literal([None, *roles.features]), (len(roles.features) + 1) * n_repeats
+    variant = f"nvl(array_position({features}, _feature) - 1, 0) * {n_repeats} + _repeat - 1"
+    label, n_rows, scores, limits = f"{quote(roles.label)} AS label", labelled.count(), [], []
+    for model in models.values():
+        series = f"INT({len(limits)} + {variant}) AS series"
+        scores.append(model.transform(variants).selectExpr(series, label, _STEADY_SCORE))
+        unshuffled = model.transform(roles.select(labelled)).selectExpr(_STEADY_SCORE)
+        limits += [band_limits(unshuffled, n_rows)] * per_model
+    return roc_auc_by_series(reduce(DataFrame.union, scores), limits).selectExpr(
+        f"{literal(list(models))}[INT(series DIV {per_model})] AS model",
+        f"{features}[INT(series % {per_model} DIV {n_repeats})] AS feature",
+        "* EXCEPT (series)",
+    )
+
+
 def shuffled_variants(labelled: DataFrame, roles: Roles, n_repeats: int, seed: int) -> DataFrame:
     """The rows once as they are, and once per ``_repeat`` and ``_feature`` with that one permuted.
 
@@ -70,11 +92,17 @@ def shuffled_variants(labelled: DataFrame, roles: Roles, n_repeats: int, seed: i
         f"IF(_feature = {literal(name)}, partner.{column}, own.{column}) AS {column}"
         for name, column in zip(roles.features, quoted(roles.features))
     )
+    # The pairs are dealt out by the variants that they will make. The final coalesce moves no row,
+    # but keeps scoring out of this generated method, which would grow too long to be compiled.
+    n_cores = labelled.sparkSession.sparkContext.defaultParallelism
+    n_waves = partners.count() * len(roles.features) // (n_cores * VARIANTS_PER_TASK) + 1
     return (
         ranked.where("_repeat = 0")
         .select("position", "own")
         .join(partners, "position")
+        .repartition(n_waves * n_cores, "position", "_repeat")
         .selectExpr("*", f"explode({literal([None, *roles.features])}) AS _feature")
         .where("_feature IS NOT NULL OR _repeat = 1")
         .selectExpr("_feature", "_repeat", f"own.{quote(roles.label)}", *values)
+        .coalesce(n_waves * n_cores)
     )
