@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from twofold.functions.sql import literal
 from twofold.models.base import Learner, VotingScorer
 from twofold.models.training import TrainingSet
-from twofold.operators.encoding import CODES, NUMBERS, Layout, with_vector
+from twofold.operators.encoding import CODES, NUMBERS, Layout
 from twofold.operators.fits import FIT
 from twofold.operators.splitting import SEED
 from twofold.runtime.tasks import concurrently
@@ -43,12 +43,12 @@ class ShallowTree(Learner):
     seed: int = SEED
 
     def train(self, data: TrainingSet) -> RuleScorer:
-        growing = [partial(self._grow, data.only([fit]), data.layouts[fit]) for fit in data.fits]
+        growing = [partial(self._grow, data, fit) for fit in data.fits]
         return RuleScorer(data.layouts, dict(zip(data.fits, concurrently(data.spark, *growing))))
 
-    def _grow(self, data: TrainingSet, layout: Layout) -> dict[int, Rule]:
+    def _grow(self, data: TrainingSet, fit: int) -> dict[int, Rule]:
         estimator = DecisionTreeClassifier(maxDepth=self.depth, maxBins=self.n_bins, seed=self.seed)
-        model = estimator.fit(with_vector(data.seen(), layout).select("label", "features"))
+        model = estimator.fit(data.vectors(fit, data.layouts[fit].width))
         # PySpark exposes a tree's nodes only as text, without their counts.
         return dict(_rules(model._call_java("rootNode"), 1))
 
