@@ -42,3 +42,24 @@ def test_scanning_columns_finds_the_leaves_that_rows_descend_to(n_bins, n_splits
     leaves, places = nodes.leaves_of(bins, 0)
     rows = np.arange(20_000)
     np.testing.assert_array_equal(leaves[places], nodes.descend(bins, rows, 0 * rows))
+
+
+def test_no_pass_replays_more_than_one_deep_tree(spark, monkeypatch):
+    total, lags = blocks.Blocks.total, []
+
+    def watched(self, kernel, arguments, *rest):
+        lags.extend(len(request.finished_roots) for request in (arguments[-1] or {}).values())
+        return total(self, kernel, arguments, *rest)
+
+    monkeypatch.setattr(blocks.Blocks, "total", watched)
+    with TrainingSet.of_all_rows(toy_table(spark), TOY) as data:
+        BoostedTrees(rounds=6, rate=0.01, depth=6).train(data)
+    assert lags == ([0] * 6 + [1] * 6) * 3
+
+
+def test_many_young_trees_reach_the_tasks_without_a_broadcast(spark, monkeypatch):
+    trees = [Nodes.leaves(np.zeros(255)) for _ in range(45)]
+    with TrainingSet.of_all_rows(toy_table(spark), TOY) as data:
+        packed = data.blocks
+        monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+        assert packed.total(lambda _, sent: sum(map(len, sent)), {-1: trees}, max) == {-1: 45 * 255}
