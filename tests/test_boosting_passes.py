@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import TOY, toy_table
-from twofold.models import blocks, boosting, shards
+from twofold.models import blocks, boosting, histograms, shards
 from twofold.models.boosting import BoostedTrees
 from twofold.models.nodes import Nodes
 from twofold.models.training import TrainingSet
@@ -63,3 +63,26 @@ def test_many_young_trees_reach_the_tasks_without_a_broadcast(spark, monkeypatch
         packed = data.blocks
         monkeypatch.delattr(type(spark.sparkContext), "broadcast")
         assert packed.total(lambda _, sent: sum(map(len, sent)), {-1: trees}, max) == {-1: 45 * 255}
+
+
+def test_a_pass_visits_equal_rows_once_and_any_mixing_gives_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(shards, "ROWS_WORTH_A_TASK", 25)
+    pool, n_visited, learner = blocks.Blocks.pooled, [], BoostedTrees(rounds=2, depth=2, n_bins=3)
+
+    def watched(self, *arguments):
+        pooled = pool(self, *arguments)
+        n_visited.append(pooled.total(lambda block, _: len(block.labels), {-1: None})[-1])
+        return pooled
+
+    def distinct(block, binning):
+        return set(zip(*binning.bins(block.matrix).tolist(), block.labels.tolist()))
+
+    monkeypatch.setattr(blocks.Blocks, "pooled", watched)
+    with TrainingSet.of_all_rows(toy_table(spark), TOY) as data:
+        mixed = learner.train(data).ensembles[-1]
+        rows = data.blocks.total(distinct, {-1: mixed.binning}, set.union)[-1]
+        assert n_visited == [len(rows)]
+        monkeypatch.setattr(histograms, "MAX_MIXED_SHARDS", 2)
+        apart = learner.train(data).ensembles[-1]
+    assert n_visited[0] < n_visited[1] < 600
+    np.testing.assert_array_equal(mixed.nodes.value, apart.nodes.value)
