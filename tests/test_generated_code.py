@@ -2,6 +2,7 @@
 
 import re
 
+from twofold.models.linear import PenalizedLogistic
 from twofold.models.training import TrainingSet
 from twofold.operators.roles import Roles
 from twofold.operators.splitting import assign_folds
@@ -25,3 +26,9 @@ def longest_method(table, capsys):
 def test_the_rows_that_folds_leave_out_are_encoded_by_compiled_code(spark, capsys):
     with training_set(spark, range(-1, 5)) as data:
         assert longest_method(data.left_out(), capsys) < LONGEST_COMPILED_BYTES
+
+
+def test_the_holdout_of_one_fit_is_scored_by_compiled_code(spark, capsys):
+    with training_set(spark, [-1]) as data:
+        scores = PenalizedLogistic().train(data).score(data.left_out())
+        assert longest_method(scores, capsys) < LONGEST_COMPILED_BYTES
