Count the buckets of feature_drift once, in a short plan

Symptom: feature_drift took 2,151 CPU seconds per GB to count rows into a few hundred buckets.
Evidence: Four counting stages, two per table, took 96 of 100 JVM CPU seconds. Each wrote out nine comparisons per numeric feature and built a text per cell, in one generated method too long for the JVM to compile.
Fix: Values are unpivoted first and share one set of comparisons, buckets are named after counting, and each table's counts are stored once for all their uses. Results are unchanged.
Effect: at 1 GB of input CPU 1981 -> 233 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.75 GB, longest task 67 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11634 -> 540 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 4.48 GB, longest task 174 -> 9 s, peak JVM execution memory of a task 101 -> 68 MB; with hot keys, at 1 GB of input CPU 1901 -> 238 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.75 GB, longest task 70 -> 5 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.sql import literal
+from twofold.functions.sql import array_of, literal
 from twofold.functions.values import as_category, as_number
 from twofold.operators.cleaning import require_columns
 from twofold.operators.numbers import exact_cuts
 from twofold.operators.roles import Roles
+from twofold.runtime.storage import checkpoint
 
 N_BUCKETS = 10
 LEAST_SHARE = 1e-4
@@ -28,28 +30,26 @@ def population_stability(training: DataFrame, new: DataFrame, roles: Roles, by:
     """
     require_columns(new, [by, *roles.features])
     cuts, n_training = exact_cuts(training, roles.numeric, N_BUCKETS), training.count()
+    trained, counts = _bucket_counts(training, roles, cuts), _bucket_counts(new, roles, cuts, by)
 
-    def counts(table: DataFrame, *keys: str) -> DataFrame:
-        buckets = {name: _cuts_exceeded(name, own) for name, own in cuts.items()}
-        for name in roles.categorical:
-            buckets[name] = as_category(table.schema[name], name in roles.upper_case)
-        cells = (f"{literal(n)}, coalesce('=' || ({b}), {_MISSING})" for n, b in buckets.items())
-        stacked = f"stack({len(buckets)}, {', '.join(cells)}) AS (feature, bucket)"
-        return table.selectExpr(*keys, stacked).groupBy(*keys, "feature", "bucket").count()
-
-    shares = counts(training).selectExpr("feature", "bucket", f"count / {n_training} AS share")
+    shares = trained.selectExpr("feature", "bucket", f"count / {n_training} AS share")
     known = f"IF(share IS NULL AND bucket != {_MISSING}, {_UNKNOWN}, bucket) AS bucket"
-    present = counts(new, by).join(shares, ["feature", "bucket"], "left")
+    present = counts.join(shares, ["feature", "bucket"], "left")
     # An absent bucket adds to the index only above the least share, and few can be so large.
     large = shares.where(f"share > {literal(LEAST_SHARE)}").selectExpr("*", "0L AS count")
-    absent = counts(new, by).select(by, "feature").distinct().join(large, "feature")
+    absent = counts.select(by, "feature").distinct().join(large, "feature")
     buckets = (
         present.selectExpr(by, "feature", known, "share", "count")
         .unionByName(absent)
         .groupBy(by, "feature", "bucket", "share")
         .agg(F.expr("sum(count) AS count"))
     )
-    sizes = new.groupBy(F.col(by).alias("_period")).agg(F.expr("count(*) AS n_rows"))
+    # Every row lies in exactly one bucket of a feature, so any feature tells the periods' sizes.
+    sizes = (
+        counts.where(f"feature = {literal(roles.features[0])}")
+        .groupBy(F.col(by).alias("_period"))
+        .agg(F.expr("sum(count) AS n_rows"))
+    )
     now, then = (f"greatest({s}, {literal(LEAST_SHARE)})" for s in ("count / n_rows", "share"))
     return (
         buckets.join(sizes, F.col(by).eqNullSafe(F.col("_period")))
@@ -61,5 +61,35 @@ def population_stability(training: DataFrame, new: DataFrame, roles: Roles, by:
     )
 
 
-def _cuts_exceeded(name: str, cuts: list[float]) -> str:
-    return " + ".join(f"INT({as_number(name)} > {literal(cut)})" for cut in cuts or [math.inf])
+def _bucket_counts(
+    table: DataFrame, roles: Roles, cuts: dict[str, list[float]], *keys: str
+) -> DataFrame:
+    """The ``count`` per ``keys``, ``feature`` and ``bucket``, stored so that rows are counted once.
+
+    Features and buckets get their names only after counting, which spares building texts per cell.
+    """
+
+    def counted(names: Sequence[str], values: str, bucket: str) -> DataFrame:
+        feature = f"{array_of(map(literal, names), 'STRING')}[_place] AS feature"
+        return (
+            table.selectExpr(*keys, f"posexplode({values}) AS (_place, _value)")
+            .groupBy(*keys, "_place", F.expr(f"{bucket} AS bucket"))
+            .count()
+            .selectExpr(*keys, feature, f"coalesce('=' || bucket, {_MISSING}) AS bucket", "count")
+        )
+
+    numbers = array_of(map(as_number, roles.numeric), "DOUBLE")
+    texts = (as_category(table.schema[n], n in roles.upper_case) for n in roles.categorical)
+    numeric = counted(roles.numeric, numbers, _cuts_exceeded([cuts[n] for n in roles.numeric]))
+    categorical = counted(roles.categorical, array_of(texts, "STRING"), "_value")
+    return checkpoint(numeric.union(categorical))
+
+
+def _cuts_exceeded(cuts: list[list[float]]) -> str:
+    """How many of ``cuts[_place]`` lie below ``_value``; null if the value is missing.
+
+    All features share these comparisons. Written out for each, they make the generated method too
+    long for the JVM to compile.
+    """
+    kth_cuts = ([own[k] if own else math.inf for own in cuts] for k in range(N_BUCKETS - 1))
+    return " + ".join(f"INT(_value > get({literal(kth)}, _place))" for kth in kth_cuts)
