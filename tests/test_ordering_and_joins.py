@@ -70,3 +70,23 @@ def test_no_meeting_takes_a_whole_hot_key(spark, skewed):
     met = rows(meeting.hold(skewed.dropna(), hosts, sizes, "n_visitors LONG, n_hosts LONG"))
     assert sum(n_visitors for n_visitors, _ in met) == skewed.dropna().count()
     assert all(n_visitors < 150 and n_hosts == 2 for n_visitors, n_hosts in met)
+
+
+@pytest.mark.parametrize("group_rows", [100, 10_000], ids=["hot keys", "no hot key"])
+def test_seated_hosts_meet_every_visitor_once_without_moving(spark, group_rows):
+    def sizes(visitors, hosts):
+        met = [[len(side)] * len(visitors) for side in (visitors, hosts)]
+        return pa.table([visitors["id"], *met], ["id", "n_visitors", "n_hosts"])
+
+    key = "CASE WHEN id < 400 THEN 7 WHEN id >= 600 THEN id % 60 END AS key"
+    visitors = spark.range(1000).selectExpr("id", key)
+    meeting = joins.Meeting(["key"], group_rows, partitions=4)
+    with meeting.seated(spark.range(100).selectExpr("nullif(id % 50, 0) AS key")) as hosts:
+        found = meeting.hold(visitors, hosts, sizes, "id LONG, n_visitors LONG, n_hosts LONG")
+        ids, n_visitors, n_hosts = map(list, zip(*rows(found)))
+
+    assert ids == list(range(1000)) and max(n_visitors) < 1.5 * group_rows
+    assert n_hosts == [2 if number < 600 or 0 < number % 60 < 50 else 0 for number in ids]
+    above_the_hosts, _ = plan_of(found).split("InMemoryTableScan", 1)
+    assert above_the_hosts.count("Exchange") == 1 and above_the_hosts.count("Sort ") == 1
+    assert not hosts.storageLevel.useDisk

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,6 +54,18 @@ class Meeting:
     partitions: int
     weight: str = "1"
 
+    @contextmanager
+    def seated(self, hosts: DataFrame) -> Iterator[DataFrame]:
+        """The hosts, shuffled and sorted once for all meetings that are computed in the block.
+
+        They wait on the executors' disks, and are computed again if an executor is lost.
+        """
+        dealt = hosts.repartition(self.partitions, *self.on).sortWithinPartitions(*self.on)
+        try:
+            yield dealt.persist(StorageLevel.DISK_ONLY)
+        finally:
+            dealt.unpersist()
+
     def hold(
         self,
         visitors: DataFrame,
@@ -61,12 +75,24 @@ class Meeting:
     ) -> DataFrame:
         """The rows that ``meet`` gives for each group. Either table that it gets may be empty."""
         ship_package(visitors.sparkSession)
-        visitors, hosts = (
-            side.repartition(self.partitions, *self.on, _SALT).groupBy(*self.on, _SALT)
-            for side in salt_hot_keys(visitors, hosts, self.on, self.group_rows, self.weight)
-        )
         types = to_arrow_schema(StructType.fromDDL(schema))
-        return visitors.cogroup(hosts).applyInArrow(lambda a, b: meet(a, b).cast(types), schema)
+
+        def met_by(keys: Sequence[str], *sides: DataFrame) -> DataFrame:
+            left, right = (own.repartition(self.partitions, *keys).groupBy(*keys) for own in sides)
+            return left.cogroup(right).applyInArrow(lambda a, b: meet(a, b).cast(types), schema)
+
+        visitors, copies = salt_hot_keys(visitors, hosts, self.on, self.group_rows, self.weight)
+        if not hosts.is_cached:
+            return met_by([*self.on, _SALT], visitors, copies)
+
+        # Seated hosts stay where they are. Only a hot key's further groups need copies of them.
+        copies = copies.where(f"{_SALT} > 0")
+        if copies.isEmpty():
+            return met_by(self.on, visitors, hosts)
+        # Stored, so that both parts see the same salts.
+        visitors = checkpoint(visitors)
+        first = met_by(self.on, visitors.where(f"{_SALT} = 0"), hosts)
+        return first.union(met_by([*self.on, _SALT], visitors.where(f"{_SALT} > 0"), copies))
 
 
 def salt_hot_keys(
