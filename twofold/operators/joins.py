Shuffle the training rows of knn only once

Symptom: knn wrote and read 52.7 MB of shuffle for 12 MB of input.
Evidence: The training rows moved twice: 19.7 MB only to drop surplus copies, and 14.3 MB to reach their pages. Removing repeated input rows takes another 15.3 MB, which stays.
Fix: Each task drops its own surplus copies, and the rest go within the shuffle to the pages. Rows travel as plain columns in the order of their features, and an exact search uses at least 16 pages and tasks where the table allows, which keeps the sorts small. Nothing new is broadcast, and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 399 -> 406 s, shuffle 0.62 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.16 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1022 -> 1000 s, shuffle 3.38 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.80 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 881 -> 570 MB; with hot keys, at 1 GB of input CPU 396 -> 438 s, shuffle 0.62 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.16 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -54,13 +54,17 @@ class Meeting:
     partitions: int
     weight: str = "1"
 
+    def dealt(self, hosts: DataFrame) -> DataFrame:
+        """The hosts in the tasks of their keys. Those that are there already do not move again."""
+        return hosts.repartition(self.partitions, *self.on)
+
     @contextmanager
     def seated(self, hosts: DataFrame) -> Iterator[DataFrame]:
         """The hosts, shuffled and sorted once for all meetings that are computed in the block.
 
         They wait on the executors' disks, and are computed again if an executor is lost.
         """
-        dealt = hosts.repartition(self.partitions, *self.on).sortWithinPartitions(*self.on)
+        dealt = self.dealt(hosts).sortWithinPartitions(*self.on)
         try:
             yield dealt.persist(StorageLevel.DISK_ONLY)
         finally:
